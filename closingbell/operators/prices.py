@@ -13,6 +13,8 @@ so at most N lines per ticker and map task cross the network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ from closingbell.schemas import BAR_COLUMNS, BAR_VALUES, SNAPSHOT_COLUMNS
 
 PERIOD_LABELS = ["current_year", "prev_year", "current_month", "prev_month"]
 
+# Every function below takes ``scope``: extra key columns (such as the run
+# day of a replay) that are carried through and added to every per-ticker
+# grouping, so one job can compute snapshots for many scopes at once.
+Scope = Sequence[str]
+
 
 def clean_prices(bars: DataFrame) -> DataFrame:
     """Keep ticker and the six bar columns; a NULL among them becomes "0".
@@ -32,7 +39,7 @@ def clean_prices(bars: DataFrame) -> DataFrame:
     return bars.select("ticker", *[fill_zero_text(c).alias(c) for c in BAR_COLUMNS])
 
 
-def dated_lines(bars: DataFrame) -> DataFrame:
+def dated_lines(bars: DataFrame, scope: Scope = ()) -> DataFrame:
     """Lines whose DATE names a real day, bar values null-filled with "0".
 
     Adds ``day``, the parsed date.  Lines with an unreadable DATE are dropped
@@ -40,6 +47,7 @@ def dated_lines(bars: DataFrame) -> DataFrame:
     """
     return (
         bars.select(
+            *scope,
             "ticker",
             "DATE",
             *[fill_zero_text(c).alias(c) for c in BAR_VALUES],
@@ -49,7 +57,7 @@ def dated_lines(bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_fetch_per_day(bars: DataFrame) -> DataFrame:
+def latest_fetch_per_day(bars: DataFrame, scope: Scope = ()) -> DataFrame:
     """One line per (ticker, DATE): the latest load wins.
 
     Exact repeats count once; differing lines loaded at the same instant are
@@ -66,9 +74,10 @@ def latest_fetch_per_day(bars: DataFrame) -> DataFrame:
     ).alias("pick")
     return (
         bars.where(parse_day("DATE").isNotNull())
-        .groupBy("ticker", "DATE")
+        .groupBy(*scope, "ticker", "DATE")
         .agg(pick)
         .select(
+            *scope,
             "ticker",
             "DATE",
             *[F.col(f"pick.{c}").alias(c) for c in BAR_VALUES],
@@ -77,7 +86,7 @@ def latest_fetch_per_day(bars: DataFrame) -> DataFrame:
     )
 
 
-def anchor_periods(dated: DataFrame) -> DataFrame:
+def anchor_periods(dated: DataFrame, scope: Scope = ()) -> DataFrame:
     """One row per ticker: its anchor day and the periods around it.
 
     ``anchor_day`` is the latest day; ``anchor_year`` / ``anchor_month`` are
@@ -87,7 +96,7 @@ def anchor_periods(dated: DataFrame) -> DataFrame:
     years and months held per ticker are bounded by the calendar span of the
     data, not by the number of lines.
     """
-    agg = dated.groupBy("ticker").agg(
+    agg = dated.groupBy(*scope, "ticker").agg(
         F.max("day").alias("anchor_day"),
         F.collect_set(F.year("day")).alias("years"),
         F.collect_set(month_number("day")).alias("months"),
@@ -96,6 +105,7 @@ def anchor_periods(dated: DataFrame) -> DataFrame:
     anchor_year = F.year("anchor_day")
     anchor_month = month_number("anchor_day")
     return agg.select(
+        *scope,
         "ticker",
         "anchor_day",
         anchor_year.alias("anchor_year"),
@@ -132,14 +142,14 @@ def _period_condition(label: str) -> Column:
     }[label]
 
 
-def with_anchors(dated: DataFrame) -> DataFrame:
-    periods = anchor_periods(dated).select(
-        "ticker", "anchor_year", "anchor_month", "prev_year", "prev_month"
+def with_anchors(dated: DataFrame, scope: Scope = ()) -> DataFrame:
+    periods = anchor_periods(dated, scope).select(
+        *scope, "ticker", "anchor_year", "anchor_month", "prev_year", "prev_month"
     )
-    return dated.join(periods, "ticker")
+    return dated.join(periods, [*scope, "ticker"])
 
 
-def period_snapshots(dated: DataFrame, labels: list[str] | None = None) -> DataFrame:
+def period_snapshots(dated: DataFrame, labels: list[str] | None = None, scope: Scope = ()) -> DataFrame:
     """Lines labelled by the period snapshots they belong to.
 
     A line belongs to up to three of current_year, prev_year, current_month
@@ -147,8 +157,8 @@ def period_snapshots(dated: DataFrame, labels: list[str] | None = None) -> DataF
     all requested labels.  Returns the dated columns plus ``snapshot_type``.
     """
     labels = labels or PERIOD_LABELS
-    joined = with_anchors(dated)
-    cols = ["ticker", "DATE", *BAR_VALUES]
+    joined = with_anchors(dated, scope)
+    cols = [*scope, "ticker", "DATE", *BAR_VALUES]
     if len(labels) == 1:
         (label,) = labels
         return joined.where(_period_condition(label)).select(
@@ -158,21 +168,21 @@ def period_snapshots(dated: DataFrame, labels: list[str] | None = None) -> DataF
     return joined.select(*cols, F.explode(tags).alias("snapshot_type"))
 
 
-def latest_lines(dated: DataFrame, n: int, label: str = LATEST_LABEL) -> DataFrame:
+def latest_lines(dated: DataFrame, n: int, label: str = LATEST_LABEL, scope: Scope = ()) -> DataFrame:
     """The first ``n`` lines of each ticker, newest day first, then OPEN, HIGH,
     LOW, CLOSE, VOLUME ascending as text; all lines when a ticker has fewer.
 
     Spark runs the rank filter as a partial group limit before the shuffle.
     """
-    order = Window.partitionBy("ticker").orderBy(F.col("day").desc(), *[F.col(c) for c in BAR_VALUES])
+    order = Window.partitionBy(*scope, "ticker").orderBy(F.col("day").desc(), *[F.col(c) for c in BAR_VALUES])
     return (
         dated.withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= n)
-        .select("ticker", "DATE", *BAR_VALUES, F.lit(label).alias("snapshot_type"))
+        .select(*scope, "ticker", "DATE", *BAR_VALUES, F.lit(label).alias("snapshot_type"))
     )
 
 
-def snapshot_rows(labelled: DataFrame) -> DataFrame:
+def snapshot_rows(labelled: DataFrame, scope: Scope = ()) -> DataFrame:
     """Report columns of labelled lines: renamed bars, the label and the id."""
     return labelled.select(
         F.col("DATE").alias("asofDate"),
@@ -184,21 +194,22 @@ def snapshot_rows(labelled: DataFrame) -> DataFrame:
         "snapshot_type",
         "ticker",
         snapshot_id("ticker", "DATE", "snapshot_type").alias("_id"),
-    ).select(*SNAPSHOT_COLUMNS)
+        *scope,
+    ).select(*SNAPSHOT_COLUMNS, *scope)
 
 
-def price_snapshots(dated: DataFrame, latest: int = 10) -> DataFrame:
+def price_snapshots(dated: DataFrame, latest: int = 10, scope: Scope = ()) -> DataFrame:
     """All five snapshots of every ticker: a line appears once per snapshot."""
-    periods = period_snapshots(dated)
-    recent = latest_lines(dated, latest)
-    return snapshot_rows(periods.unionByName(recent))
+    periods = period_snapshots(dated, scope=scope)
+    recent = latest_lines(dated, latest, scope=scope)
+    return snapshot_rows(periods.unionByName(recent), scope)
 
 
-def consolidated_snapshots(bars: DataFrame, latest: int = 10) -> DataFrame:
+def consolidated_snapshots(bars: DataFrame, latest: int = 10, scope: Scope = ()) -> DataFrame:
     """Snapshots of the current bars: per (ticker, DATE) the latest load only,
     nulls in the bar values as "0", unreadable dates dropped."""
-    current = latest_fetch_per_day(bars)
-    return price_snapshots(dated_lines(current), latest)
+    current = latest_fetch_per_day(bars, scope)
+    return price_snapshots(dated_lines(current, scope), latest, scope)
 
 
 def duplicate_snapshot_ids(snapshots: DataFrame) -> DataFrame:

@@ -26,20 +26,27 @@ DATED_RAW = f"""dated AS (
   FROM daily_bars WHERE {valid_day('DATE')})"""
 
 # The latest load of each (ticker, DATE), then the same fill.
-CURRENT_BARS = f"""current_bars AS (
+def current_bars_cte(source: str = "daily_bars") -> str:
+    return f"""current_bars AS (
   SELECT ticker, DATE, OPEN, HIGH, LOW, CLOSE, VOLUME, fetched_at FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, DATE ORDER BY fetched_at DESC,
            OPEN ASC NULLS FIRST, HIGH ASC NULLS FIRST, LOW ASC NULLS FIRST,
            CLOSE ASC NULLS FIRST, VOLUME ASC NULLS FIRST) AS rn
-    FROM daily_bars WHERE {valid_day('DATE')}) WHERE rn = 1)"""
+    FROM {source} WHERE {valid_day('DATE')}) WHERE rn = 1)"""
 
-DATED_CURRENT = f"""{CURRENT_BARS},
+
+def dated_current_cte(source: str = "daily_bars") -> str:
+    return f"""{current_bars_cte(source)},
 dated AS (
   SELECT ticker, DATE, coalesce(OPEN, '0') AS OPEN, coalesce(HIGH, '0') AS HIGH,
          coalesce(LOW, '0') AS LOW, coalesce(CLOSE, '0') AS CLOSE, coalesce(VOLUME, '0') AS VOLUME,
          {parsed_day('DATE')} AS day
   FROM current_bars)"""
 
+
+CURRENT_BARS = current_bars_cte()
+DATED_CURRENT = dated_current_cte()
+
 # Per ticker anchors and previous periods that hold lines.
 ANCHORS = """anchors AS (
   SELECT a.ticker, a.anchor_day,
