@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closingbell.operators import prices as P
 from closingbell.operators import quality as Q
-from closingbell.plans.sql_common import CURRENT_BARS, DATED_CURRENT, DATED_RAW, snapshot_sql, valid_day
+from closingbell.plans.sql_common import DATED_CURRENT, DATED_RAW, snapshot_sql, valid_day
 from closingbell.sources import tables
 
 
@@ -89,11 +89,6 @@ def bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.bar_revisions(_bars(spark, data_dir))
 
 
-def bars_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current line per ticker and valid day, the latest load winning."""
-    return P.latest_fetch_per_day(_bars(spark, data_dir))
-
-
 def late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines loaded more than seven days after their trading day."""
     return Q.late_bars(_bars(spark, data_dir), days=7)
@@ -151,8 +146,6 @@ BAR_REVISIONS_SQL = """SELECT ticker, DATE, count(DISTINCT (OPEN, HIGH, LOW, CLO
 FROM daily_bars WHERE DATE IS NOT NULL GROUP BY ticker, DATE
 HAVING count(DISTINCT (OPEN, HIGH, LOW, CLOSE, VOLUME)) >= 2"""
 
-BARS_LATEST_FETCH_SQL = f"WITH {CURRENT_BARS} SELECT * FROM current_bars"
-
 LATE_BARS_SQL = f"""SELECT ticker, DATE, fetched_at,
   CAST(CAST(timezone('UTC', fetched_at) AS DATE) - CAST(try_strptime(DATE, '%Y-%m-%d') AS DATE) AS INTEGER) AS days_late
 FROM daily_bars WHERE {valid_day('DATE')}
