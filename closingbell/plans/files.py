@@ -33,3 +33,22 @@ def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     per ticker and valid day, the latest load winning."""
     new = FL.parse_price_files(tables.fetched_files(spark, data_dir)).drop("file_id")
     return P.latest_fetch_per_day(tables.daily_bars(spark, data_dir).unionByName(new))
+
+
+_LINES = """SELECT *, list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, chr(13) || '$', '')) AS lines
+FROM fetched_files"""
+_HEADER_AT = """SELECT *, coalesce(list_position(list_transform(lines, lambda l: CASE
+    WHEN kind = 'price' THEN list_contains(string_split(l, ','), 'DATE')
+    WHEN kind = 'options' THEN list_contains(string_split(l, ','), 'IDENTIFIER') ELSE false END), true), 0) AS pos
+FROM ({lines}) f"""
+
+SCAN_OPTIONAL_FILES_SQL = f"""SELECT file_id, path, kind, split_part(path, '/', 1) AS ticker,
+  CASE WHEN body = '' THEN 'empty' WHEN pos = 0 THEN 'no_header' WHEN n = 0 THEN 'header_only' ELSE 'data' END AS status,
+  CASE WHEN body <> '' AND pos > 0 THEN n ELSE 0 END AS data_lines
+FROM (SELECT *, CASE WHEN pos > 0 THEN len(list_filter(lines[pos + 1:], lambda l: l <> '')) ELSE 0 END AS n
+      FROM ({_HEADER_AT.format(lines=_LINES)}) h) x"""
+
+SCAN_CSV_PREAMBLE_SQL = f"""SELECT file_id, path,
+  CASE WHEN pos > 1 THEN array_to_string(lines[1:pos - 1], chr(10)) END AS preamble,
+  CASE WHEN pos > 0 THEN string_split(lines[pos], ',') END AS header_columns
+FROM ({_HEADER_AT.format(lines=_LINES)}) h WHERE body <> ''"""
