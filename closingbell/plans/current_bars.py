@@ -2,9 +2,10 @@
 
 Upserting merges new lines with the stored lines of the tickers they touch
 (latest load wins, as in :func:`closingbell.operators.prices.latest_fetch_per_day`)
-and replaces only those tickers' partitions.  The merge is checkpointed to
-the shared folder before the write, because the write replaces the very
-files it read.  Applying loads in several batches gives the same table as
+and replaces only those tickers' partitions.  The merge is written in full
+to a staging folder before the table is touched (see
+:func:`closingbell.sinks.tables.replace_keys`), because the write replaces
+the very files it read.  Applying loads in several batches gives the same table as
 merging them all at once, and merging a batch twice changes nothing.
 """
 
@@ -18,7 +19,7 @@ from closingbell.functions.dates import parse_day
 from closingbell.operators import prices as P
 from closingbell.plans import daily
 from closingbell.plans.sql_common import CURRENT_BARS
-from closingbell.session import run_dir, shared_dir
+from closingbell.session import run_dir
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 from closingbell.sources import tables
@@ -34,11 +35,10 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def upsert_bars(new_lines: DataFrame, path: str) -> None:
     """Merge ``new_lines`` (ticker, DATE..VOLUME, fetched_at) into the table."""
     spark = new_lines.sparkSession
-    shared_dir(spark)
     fresh = new_lines.select(*BAR_FIELDS).where(parse_day("DATE").isNotNull())
     touched = fresh.select("ticker").distinct()
     stored = read_current(spark, path).join(touched, "ticker", "left_semi")
-    merged = P.latest_fetch_per_day(stored.unionByName(fresh)).checkpoint()
+    merged = P.latest_fetch_per_day(stored.unionByName(fresh))
     sinks.replace_keys(merged, path, KEY, touched, key_expr="ticker", unique=None)
 
 

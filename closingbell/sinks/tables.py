@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from closingbell.session import run_dir
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds the same key twice; nothing was written."""
@@ -47,17 +49,25 @@ def partition_folder(spark: SparkSession, path: str, key_col: str, value: str |
 
 
 def read_stored(
-    spark: SparkSession, path: str, schema: StructType, key_col: str | None = None, fmt: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    key_col: str | None = None,
+    fmt: str = "parquet",
+    keep: str | None = None,
 ) -> DataFrame:
-    """Read a stored table with its declared schema (key folder column typed
-    as text, then dropped); an absent table reads as empty."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
+    """Read a stored table with its declared schema; an absent table reads
+    as empty.  The key folder column (``key_col``, or ``keep`` to keep it)
+    is typed as text; ``key_col`` is dropped after the read."""
+    folder_col = keep or key_col
     full = schema
-    if key_col:
-        full = StructType(list(schema.fields) + [StructField(key_col, StringType(), True)])
+    if folder_col and folder_col not in schema.fieldNames():
+        full = StructType(list(schema.fields) + [StructField(folder_col, StringType(), True)])
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], full if keep else schema)
     df = spark.read.schema(full).format(fmt).option("basePath", path).load(path)
-    return df.select(*schema.fieldNames())
+    extra = [keep] if keep and keep not in schema.fieldNames() else []
+    return df.select(*schema.fieldNames(), *extra)
 
 
 def check_unique(batch: DataFrame, key: str = "_id") -> None:
@@ -101,28 +111,49 @@ def replace_keys(
     batch rows is cleared.  ``refreshed`` must come from the inputs (the
     files or lines read), never from the batch, or emptied keys would be
     missed.  Returns the keys that were cleared.
+
+    The batch is computed once, into a staging folder below the shared
+    folder, already laid out by key.  The uniqueness check and the set of
+    written keys then read only the staged ``unique`` column and folder
+    names, and the swap into the table copies staged files without a
+    shuffle.  Because the batch is fully written before the table is
+    touched, a batch may be built from the very table it replaces, and a
+    failure while building it leaves the table as it was.
     """
     spark = batch.sparkSession
-    if unique:
-        check_unique(batch, unique)
-    (
-        _writer(batch, key_col, key_expr)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .save(path)
-    )
-    if not isinstance(refreshed, DataFrame):
-        refreshed = spark.createDataFrame([(k,) for k in refreshed], "key string")
-    refreshed = refreshed.toDF("_key")
-    written = batch.select(F.col(key_expr or key_col).alias("_key")).distinct()
-    # Only the names of emptied keys reach the driver, to remove folders.
-    emptied = [r[0] for r in refreshed.distinct().join(written, "_key", "left_anti").collect()]
+    staged_path = run_dir(spark, "staging")
+    _writer(batch, key_col, key_expr).mode("errorifexists").format(fmt).save(staged_path)
+    try:
+        staged = read_stored(spark, staged_path, batch.schema, key_col=None, fmt=fmt, keep=key_col)
+        if unique:
+            check_unique(staged.select(unique), unique)
+        (
+            staged.write.partitionBy(key_col)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .format(fmt)
+            .save(path)
+        )
+        if not isinstance(refreshed, DataFrame):
+            refreshed = spark.createDataFrame([(k,) for k in refreshed], "key string")
+        refreshed = refreshed.toDF("_key")
+        written = staged.select(F.col(key_col).alias("_key")).distinct()
+        # Only the names of emptied keys reach the driver, to remove folders.
+        emptied = [r[0] for r in refreshed.distinct().join(written, "_key", "left_anti").collect()]
+    finally:
+        _remove(spark, staged_path)
     for key in emptied:
         delete_key(spark, path, key_col, key)
     return emptied
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created in the same call."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def delete_key(spark: SparkSession, path: str, key_col: str, key: str | None) -> bool:
     """Remove every stored row of one key by dropping its partition folder."""
     fs, hpath = _fs(spark, partition_folder(spark, path, key_col, key))
