@@ -28,6 +28,8 @@ from closingbell.operators import quality as Q
 from closingbell.operators import trades as T
 from closingbell.plans import options as option_jobs
 from closingbell.sinks import tables as sinks
+from closingbell.sources import files as FL
+from closingbell.sources import folders
 from closingbell.sources import tables
 
 PRICE_KEY = "ticker_key"
@@ -77,9 +79,56 @@ def consolidate_prices(
     return report
 
 
+@dataclass
+class DailyInputs:
+    """What the daily job reads, whatever it was loaded from."""
+
+    bars: DataFrame
+    listed: DataFrame
+    companies: DataFrame
+    listings: DataFrame
+    trades: DataFrame
+    holdings: DataFrame
+    # Directories whose options file was read, header-only files included;
+    # None means the directories that have listing lines.
+    option_dirs: DataFrame | None = None
+
+
+def table_inputs(spark: SparkSession, data_dir: str) -> DailyInputs:
+    """Inputs from the loaded tables of one data folder."""
+    return DailyInputs(
+        bars=tables.daily_bars(spark, data_dir),
+        listed=tables.ticker_list(spark, data_dir),
+        companies=tables.companies(spark, data_dir),
+        listings=tables.option_listings(spark, data_dir),
+        trades=tables.trades(spark, data_dir),
+        holdings=tables.holdings(spark, data_dir),
+    )
+
+
+def download_inputs(spark: SparkSession, home: str, clients_dir: str | None = None) -> DailyInputs:
+    """Inputs straight from a download folder (see
+    :mod:`closingbell.sources.folders`): the per-ticker files are parsed by
+    header name, the inventory and list read as CSV, and the client exports
+    (``holdings.json``, ``trades.json`` below ``clients_dir``, default
+    ``home``) as JSON lines; trades take no arrival time."""
+    downloads = folders.read_downloads(spark, home)
+    clients = (clients_dir or home).rstrip("/")
+    trades = folders.read_trade_export(spark, f"{clients}/trades.json")
+    return DailyInputs(
+        bars=FL.parse_price_files(downloads).drop("file_id"),
+        listed=folders.read_ticker_list(spark, home),
+        companies=folders.read_companies(spark, home),
+        listings=FL.parse_option_files(downloads).drop("file_id"),
+        trades=trades.withColumn("received_at", F.lit(None).cast("timestamp")),
+        holdings=folders.read_holdings(spark, f"{clients}/holdings.json"),
+        option_dirs=FL.refreshed_option_dirs(downloads),
+    )
+
+
 def daily_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | DailyInputs,
     store: str,
     ticker: str | None = None,
     update_inventory: bool = False,
@@ -87,7 +136,7 @@ def daily_run(
     update_trades: bool = False,
     as_of: str | dt.date | None = None,
 ) -> RunReport:
-    """The daily job.
+    """The daily job, over the tables of ``data_dir`` or given inputs.
 
     Without ``ticker``: every listed name (whatever its supported flag) that
     has price lines is refreshed in one set-based run; listed names without
@@ -95,8 +144,9 @@ def daily_run(
     untouched.  With ``ticker``: only that ticker, listed or not.  The
     inventory, option and trade jobs run only when flagged, in both modes.
     """
-    bars = tables.daily_bars(spark, data_dir)
-    listed = tables.ticker_list(spark, data_dir)
+    inputs = data_dir if isinstance(data_dir, DailyInputs) else table_inputs(spark, data_dir)
+    bars = inputs.bars
+    listed = inputs.listed
     if ticker is None:
         refreshed = I.tickers_with_prices(listed, bars)
         sinks.replace_all(I.tickers_skipped(listed, bars), f"{store}/skipped")
@@ -108,21 +158,23 @@ def daily_run(
     # its measured size allows and sort-merges otherwise.
     chosen = bars.join(refreshed, "ticker", "left_semi")
     report = consolidate_prices(chosen, store, refreshed)
-    companies = tables.companies(spark, data_dir)
+    companies = inputs.companies
     if update_inventory:
         sinks.replace_all(I.inventory_supported(companies, listed), f"{store}/inventory")
         report.jobs.append("inventory")
     if update_options:
-        listings = tables.option_listings(spark, data_dir)
+        listings = inputs.listings
+        dirs = inputs.option_dirs
         if ticker is not None:
             listings = listings.where(F.col("dir_ticker") == ticker)
-        option_jobs.store_contracts(listings, companies, f"{store}/option_contracts", as_of)
+            dirs = None if dirs is None else dirs.where(F.col("dir_ticker") == ticker)
+        option_jobs.store_contracts(listings, companies, f"{store}/option_contracts", as_of, dirs)
         report.jobs.append("options")
     if update_trades:
-        trades = tables.trades(spark, data_dir)
+        trades = inputs.trades
         if ticker is not None:
             trades = trades.where(F.col("ticker") == ticker)
-        rated = T.rate_trades_with_holdings(trades, tables.holdings(spark, data_dir), bars)
+        rated = T.rate_trades_with_holdings(trades, inputs.holdings, bars)
         sinks.replace_all(rated, f"{store}/trade_ratings")
         report.jobs.append("trades")
     return report

@@ -36,16 +36,23 @@ def live_contracts(spark: SparkSession, data_dir: str, as_of: str | dt.date | No
 
 
 def store_contracts(
-    listings: DataFrame, companies: DataFrame, store_path: str, as_of: str | dt.date | None = None
+    listings: DataFrame,
+    companies: DataFrame,
+    store_path: str,
+    as_of: str | dt.date | None = None,
+    refreshed: DataFrame | None = None,
 ) -> list[str]:
     """Replace each refreshed directory's stored contracts with its live ones.
 
-    The refreshed directories are those with lines in ``listings``, so a
-    directory whose contracts all expired is cleared, while a directory with
-    no file in this batch keeps its rows.  Returns the cleared directories.
+    The refreshed directories (``dir_ticker``) default to those with lines
+    in ``listings``, so a directory whose contracts all expired is cleared,
+    while a directory with no file in this batch keeps its rows.  Pass the
+    directories of the files read to also clear those whose file held only
+    a header.  Returns the cleared directories.
     """
     batch = O.live_contracts(listings, companies, as_of, keep_dir=True)
-    refreshed = listings.select("dir_ticker").distinct()
+    if refreshed is None:
+        refreshed = listings.select("dir_ticker").distinct()
     return sinks.replace_keys(batch, store_path, "dir_ticker", refreshed, unique=None)
 
 
