@@ -16,6 +16,7 @@ number of tickers, and no data row passes through the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from closingbell.operators import prices as P
 from closingbell.operators import quality as Q
 from closingbell.operators import trades as T
 from closingbell.plans import options as option_jobs
+from closingbell.plans import views
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 from closingbell.sources import folders
@@ -158,7 +160,24 @@ def daily_run(
     # its measured size allows and sort-merges otherwise.
     chosen = bars.join(refreshed, "ticker", "left_semi")
     report = consolidate_prices(chosen, store, refreshed)
-    companies = inputs.companies
+    if update_inventory and update_options:
+        # Both jobs read the inventory: share one cached copy for this run.
+        view = f"closingbell_companies_{uuid.uuid4().hex}"
+        companies = views.shared_view(spark, view, lambda: inputs.companies)
+    else:
+        view, companies = None, inputs.companies
+    try:
+        _dimension_jobs(spark, inputs, companies, store, report, ticker,
+                        update_inventory, update_options, update_trades, as_of)
+    finally:
+        if view:
+            views.release_view(spark, view)
+    return report
+
+
+def _dimension_jobs(spark, inputs, companies, store, report, ticker,
+                    update_inventory, update_options, update_trades, as_of) -> None:
+    bars, listed = inputs.bars, inputs.listed
     if update_inventory:
         sinks.replace_all(I.inventory_supported(companies, listed), f"{store}/inventory")
         report.jobs.append("inventory")
@@ -177,7 +196,6 @@ def daily_run(
         rated = T.rate_trades_with_holdings(trades, inputs.holdings, bars)
         sinks.replace_all(rated, f"{store}/trade_ratings")
         report.jobs.append("trades")
-    return report
 
 
 def refresh_since_last_run(bars: DataFrame, store: str, latest: int = 10) -> RunReport:
