@@ -19,10 +19,12 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
+from closingbell.functions.dates import parse_day
+from closingbell.schemas import BAR_VALUES
 from closingbell.operators import inventory as I
 from closingbell.operators import prices as P
 from closingbell.operators import quality as Q
@@ -221,9 +223,14 @@ def replay_month_ends(bars: DataFrame, run_dates: list[dt.date], latest: int = 1
     """Snapshots as they stood at each run day, from the lines loaded by the
     end of that day (UTC), all run days in one job.
 
-    Each line is tagged with the run days it is visible on (a generate over
-    a short literal list, no join), and ``run_date`` becomes one more key of
-    every per-ticker step.
+    The lines are shuffled once, by ticker and day.  Per load time of a
+    ticker day one line stands for it (smallest bar values, nulls first),
+    and a range window finds the next later load time.  That version is the
+    ticker day's current line at every run day whose cut-off lies after its
+    load and not after the next load, so it is tagged with exactly those
+    run days (a filter over a short literal list, no join) and ``run_date``
+    becomes one more key of every per-ticker step.  Copies are made only
+    for the run days a version is current at, never before the shuffle.
     """
     days = sorted(run_dates)
     pairs = F.array(
@@ -232,12 +239,23 @@ def replay_month_ends(bars: DataFrame, run_dates: list[dt.date], latest: int = 1
             for d in days
         ]
     )
-    fetched_micros = F.unix_micros("fetched_at")
-    visible = F.filter(pairs, lambda p: fetched_micros < p["cutoff"])
-    tagged = bars.select("*", F.explode(visible).alias("_run")).select(
-        *[c for c in bars.columns], F.col("_run.run_date").alias("run_date")
+    loaded = F.col("_loaded")
+    day_key = Window.partitionBy("ticker", "DATE")
+    lines = bars.where(parse_day("DATE").isNotNull()).select(
+        "ticker", "DATE", *BAR_VALUES, "fetched_at", F.unix_micros("fetched_at").alias("_loaded")
     )
-    return P.consolidated_snapshots(tagged, latest, scope=["run_date"])
+    in_order = day_key.orderBy(loaded, *[F.col(c).asc_nulls_first() for c in BAR_VALUES])
+    first_of_load = F.coalesce(F.lag(loaded).over(in_order) != loaded, F.lit(True))
+    versions = lines.withColumn("_first", first_of_load).where("_first").drop("_first")
+    later = day_key.orderBy(loaded).rangeBetween(1, Window.unboundedFollowing)
+    versions = versions.withColumn("_next", F.min(loaded).over(later))
+    nxt = F.col("_next")
+    current_at = F.filter(pairs, lambda p: (loaded < p["cutoff"]) & (nxt.isNull() | (nxt >= p["cutoff"])))
+    tagged = versions.select(
+        F.explode(current_at).alias("_run"), "ticker", "DATE", *BAR_VALUES, "fetched_at"
+    ).select(F.col("_run.run_date").alias("run_date"), "ticker", "DATE", *BAR_VALUES, "fetched_at")
+    scope = ["run_date"]
+    return P.price_snapshots(P.dated_lines(tagged, scope), latest, scope)
 
 
 def _next_midnight_micros(day: dt.date) -> int:
