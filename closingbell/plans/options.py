@@ -122,18 +122,19 @@ OPTIONS_WITH_COMPANY_SQL = f"""SELECT identifier, company_name, ticker, expirati
   legal_entity_identifier, central_index_key FROM ({_JOINED}) j"""
 
 
-def _live_sql(as_of: str) -> str:
+def live_contracts_sql(as_of: str, dir_ticker: str | None = None) -> str:
+    only_dir = f" AND dir_ticker = '{dir_ticker}'" if dir_ticker else ""
     return f"""SELECT ticker || '_' || CAST(n AS VARCHAR) AS _id, 'effective' AS isExpired, identifier, company_name,
   ticker, expiration, strike, type, legal_entity_identifier, central_index_key FROM (
   SELECT *, row_number() OVER (PARTITION BY dir_ticker ORDER BY identifier NULLS FIRST, company_name NULLS FIRST,
     ticker NULLS FIRST, expiration NULLS FIRST, strike NULLS FIRST, type NULLS FIRST,
     legal_entity_identifier NULLS FIRST, central_index_key NULLS FIRST) - 1 AS n FROM ({_JOINED}) j) x
-WHERE {valid_day('expiration')} AND {parsed_day('expiration')} >= DATE '{as_of}'"""
+WHERE {valid_day('expiration')} AND {parsed_day('expiration')} >= DATE '{as_of}'{only_dir}"""
 
 
-LIVE_CONTRACTS_SQL = _live_sql(REPORT_AS_OF)
+LIVE_CONTRACTS_SQL = live_contracts_sql(REPORT_AS_OF)
 OPTION_CONTRACT_CONSOLIDATION_SQL = LIVE_CONTRACTS_SQL
-OPTION_CONTRACT_RERUN_SQL = _live_sql("2027-06-30")
+OPTION_CONTRACT_RERUN_SQL = live_contracts_sql("2027-06-30")
 OPTIONS_CALLS_SQL = f"SELECT * FROM ({LIVE_CONTRACTS_SQL}) l WHERE type = 'call'"
 OPTIONS_PUTS_SQL = f"SELECT * FROM ({LIVE_CONTRACTS_SQL}) l WHERE type = 'put'"
 LIVE_CONTRACTS_BY_EXPIRY_SQL = f"""SELECT ticker, expiration, count(*) FILTER (WHERE type = 'call') AS calls,

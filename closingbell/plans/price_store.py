@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closingbell import schemas
 from closingbell.functions.dates import parse_day
 from closingbell.operators import prices as P
 from closingbell.plans import daily
+from closingbell.plans import inventory as inventory_jobs
+from closingbell.plans import options as option_jobs
+from closingbell.plans import trades as trade_jobs
 from closingbell.plans.sql_common import DATED_CURRENT, dated_current_cte, parsed_day, snapshot_sql
 from closingbell.session import run_dir
 from closingbell.sinks import tables as sinks
@@ -78,6 +82,30 @@ def daily_run_single_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read_prices(spark, store)
 
 
+def daily_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job with the inventory flag on: the stored inventory it
+    leaves (cleaned companies with their supported text)."""
+    store = run_dir(spark, "daily_inventory")
+    daily.daily_run(spark, data_dir, store, update_inventory=True)
+    return sinks.read_stored(spark, f"{store}/inventory", schemas.INVENTORY)
+
+
+def daily_run_single_ticker_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job for one named ticker with the option flag on: only that
+    directory's live contracts are stored."""
+    store = run_dir(spark, "daily_one_options")
+    daily.daily_run(spark, data_dir, store, ticker=REPORT_TICKER, update_options=True, as_of=option_jobs.REPORT_AS_OF)
+    return option_jobs.read_contracts(spark, f"{store}/option_contracts")
+
+
+def daily_run_single_ticker_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job for one named ticker with the trade flag on: that
+    ticker's trades, rated after pairing with their clients' holdings."""
+    store = run_dir(spark, "daily_one_trades")
+    daily.daily_run(spark, data_dir, store, ticker=REPORT_TICKER, update_trades=True)
+    return sinks.read_stored(spark, f"{store}/trade_ratings", schemas.TRADE_RATINGS)
+
+
 def snapshot_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two incremental runs, the first over the lines loaded before the
     cut-off, the second over all; the table equals a full rebuild."""
@@ -104,6 +132,9 @@ DAILY_RUN_SQL = f"""SELECT * FROM ({CONSOLIDATED_SNAPSHOTS_SQL}) s
 WHERE ticker IN (SELECT name FROM ticker_list WHERE name IS NOT NULL)"""
 DAILY_RUN_SINGLE_TICKER_SQL = f"SELECT * FROM ({CONSOLIDATED_SNAPSHOTS_SQL}) s WHERE ticker = '{REPORT_TICKER}'"
 SNAPSHOT_INCREMENTAL_REFRESH_SQL = CONSOLIDATED_SNAPSHOTS_SQL
+DAILY_RUN_INVENTORY_SQL = inventory_jobs.INVENTORY_CONSOLIDATION_SQL
+DAILY_RUN_SINGLE_TICKER_OPTIONS_SQL = option_jobs.live_contracts_sql(option_jobs.REPORT_AS_OF, REPORT_TICKER)
+DAILY_RUN_SINGLE_TICKER_TRADES_SQL = trade_jobs.TRADE_RATING_SINGLE_TICKER_SQL
 
 _PARTIAL_SOURCE = f"""(SELECT * FROM daily_bars WHERE ticker = '{REPORT_TICKER}'
   AND {parsed_day('DATE')} <= DATE '{PARTIAL_BATCH_LAST_DAY}') partial_bars"""
