@@ -66,7 +66,8 @@ def upsert_trade_versions(batch: DataFrame, table_path: str, buckets: int = TRAD
     stored = sinks.read_stored(spark, table_path, StructType(list(schemas.TRADES.fields)), key_col="_bucket")
     stored = stored.withColumn("_bucket", bucket).join(touched, "_bucket", "left_semi")
     merged = T.latest_trade_versions(stored.unionByName(fresh).drop("_bucket")).withColumn("_bucket", bucket)
-    merged = merged.checkpoint()
+    # replace_keys writes the merge in full before the table is touched, so
+    # reading the buckets it replaces is safe.
     sinks.replace_keys(merged, table_path, "_bucket", touched, unique=None)
 
 
