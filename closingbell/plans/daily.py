@@ -241,7 +241,9 @@ def replay_month_ends(bars: DataFrame, run_dates: list[dt.date], latest: int = 1
     )
     loaded = F.col("_loaded")
     day_key = Window.partitionBy("ticker", "DATE")
-    lines = bars.where(parse_day("DATE").isNotNull()).select(
+    # Lines without a ticker belong to no snapshot; dropping them up front
+    # lets every branch below share one shuffle of the lines.
+    lines = bars.where(F.col("ticker").isNotNull() & parse_day("DATE").isNotNull()).select(
         "ticker", "DATE", *BAR_VALUES, "fetched_at", F.unix_micros("fetched_at").alias("_loaded")
     )
     in_order = day_key.orderBy(loaded, *[F.col(c).asc_nulls_first() for c in BAR_VALUES])
