@@ -18,7 +18,24 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` below ``base_dir`` with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that reads as fewer tasks than the cluster has slots.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    written as a few large row groups reads as a few tasks, and every step
+    up to the first shuffle (date parsing, rating, explodes) would run on
+    those tasks alone.  Such an input is spread over all slots with one
+    round-robin shuffle.  A table with at least as many splits as slots,
+    which any sizable table has, is returned untouched, so there is no
+    extra shuffle at scale.  Filters and column pruning still reach the scan.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,3 +64,15 @@ def test_incremental_refresh_equals_full(spark, scratch):
     full = P.consolidated_snapshots(early.unionByName(other).unionByName(late))
     assert sorted(daily.read_prices(spark, scratch).collect()) == sorted(full.collect())
     assert report.cleared_tickers == []
+
+
+def test_spread_only_inputs_with_few_splits(spark):
+    from closingbell.sources import tables as source_tables
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    spread = source_tables.spread(one)
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(r[0] for r in spread.collect()) == list(range(100))
+    many = spark.range(100).repartition(slots * 2)
+    assert source_tables.spread(many) is many
