@@ -1,15 +1,10 @@
 import os
-import sys
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from closingbell.session import apply_recommended_conf  # noqa: E402
+from closingbell.session import apply_recommended_conf
 
 
 @pytest.fixture(scope="session")
