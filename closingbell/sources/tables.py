@@ -7,6 +7,7 @@ text field text; Spark still prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from closingbell import schemas
@@ -27,15 +28,22 @@ def spread(df: DataFrame) -> DataFrame:
     A Parquet row group is the smallest unit a scan can split, so a table
     written as a few large row groups reads as a few tasks, and every step
     up to the first shuffle (date parsing, rating, explodes) would run on
-    those tasks alone.  Such an input is spread over all slots with one
-    round-robin shuffle.  A table with at least as many splits as slots,
-    which any sizable table has, is returned untouched, so there is no
-    extra shuffle at scale.  Filters and column pruning still reach the scan.
+    those tasks alone.  Such an input is hash-partitioned over all slots on
+    each row's file and row index: stable when a task is retried, even for
+    hot tickers or clients, and free of data columns, so filters and column
+    pruning still reach the scan.  Inputs without those metadata fall back
+    to a round-robin shuffle.  A table with at least as many splits as
+    slots, which any sizable table has, is returned untouched, so there is
+    no extra shuffle at scale.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    try:
+        keys = [df["_metadata.file_path"], df["_metadata.row_index"]]
+    except AnalysisException:
         return df.repartition(slots)
-    return df
+    return df.repartition(slots, *keys)
 
 
 def daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:

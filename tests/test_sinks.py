@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,13 +68,21 @@ def test_incremental_refresh_equals_full(spark, scratch):
     assert report.cleared_tickers == []
 
 
-def test_spread_only_inputs_with_few_splits(spark):
+def test_spread_only_inputs_with_few_splits(spark, scratch):
     from closingbell.sources import tables as source_tables
 
     slots = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
+    path = os.path.join(scratch, "one_file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    one = spark.read.parquet(path)
     spread = source_tables.spread(one)
     assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(100))
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    # Rows spread over several tasks, and the same way on every run.
+    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count()
+    assert sizes.count() > 1
+    assert sorted(sizes.collect()) == sorted(sizes.collect())
+    # Sources without file metadata are spread round-robin.
+    assert source_tables.spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == slots
     many = spark.range(100).repartition(slots * 2)
     assert source_tables.spread(many) is many
