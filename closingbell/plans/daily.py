@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -69,10 +69,11 @@ def consolidate_prices(
     with an unreadable DATE are written to ``price_quarantine`` and counted.
     """
     report = RunReport()
-    quarantine = Q.quarantined_bars(bars)
-    q_path = f"{store.rstrip('/')}/price_quarantine"
-    sinks.replace_all(quarantine, q_path)
-    report.quarantined_lines = bars.sparkSession.read.schema(schemas.DAILY_BARS).parquet(q_path).count()
+    # Lines set aside are counted while they are written, not by a second job.
+    seen = Observation("price_quarantine")
+    quarantine = Q.quarantined_bars(bars).observe(seen, F.count(F.lit(1)).alias("lines"))
+    sinks.replace_all(quarantine, f"{store.rstrip('/')}/price_quarantine")
+    report.quarantined_lines = seen.get["lines"]
     batch = P.consolidated_snapshots(bars, latest)
     if refreshed is None:
         refreshed = bars.select("ticker").distinct()

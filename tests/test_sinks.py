@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from builders import bars_frame, fixture_bars
 from closingbell import schemas
 from closingbell.operators import prices as P
+from closingbell.operators import quality as Q
 from closingbell.plans import daily
 from closingbell.sinks import tables as sinks
 
@@ -29,7 +30,9 @@ def test_tickers_survive_partitioning(spark, scratch):
 
 def test_replace_keys_clears_and_is_idempotent(spark, scratch):
     store = scratch
-    daily.consolidate_prices(fixture_bars(spark), store)
+    report = daily.consolidate_prices(fixture_bars(spark), store)
+    stored = spark.read.parquet(f"{store}/price_quarantine")
+    assert report.quarantined_lines == stored.count() == Q.quarantined_bars(fixture_bars(spark)).count()
     first = sorted(daily.read_prices(spark, store).collect())
     daily.consolidate_prices(fixture_bars(spark), store)
     assert sorted(daily.read_prices(spark, store).collect()) == first
