@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -8,6 +9,7 @@ from builders import LOADED, bars_frame, fixture_bars
 from closingbell import schemas
 from closingbell.operators import prices as P
 from closingbell.operators import quality as Q
+from closingbell.sources import tables
 
 
 def label_counts(df):
@@ -122,3 +124,19 @@ def test_plan_has_no_python_and_limits_before_shuffle(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     latest = P.latest_lines(P.dated_lines(fixture_bars(spark)), 10)
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_consolidated_branches_share_one_shuffle_of_the_lines(spark):
+    snaps = P.consolidated_snapshots(fixture_bars(spark))
+    snaps.collect()
+    plan = snaps._jdf.queryExecution().executedPlan().toString()
+    # The latest-load pick is shuffled once; the second branch reuses it.
+    assert "ReusedExchange" in plan
+
+
+def test_spread_tables_keep_pushdown_and_pruning(spark, data_root):
+    bars = tables.daily_bars(spark, os.path.join(data_root, "sf0.001"))
+    picked = bars.where(F.col("ticker") == "XQZ").select("ticker", "CLOSE")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(ticker,XQZ)" in plan
+    assert "ReadSchema: struct<ticker:string,CLOSE:string" in plan
