@@ -1,7 +1,8 @@
-"""Command line for the daily job, for ``spark-submit`` or ``python -m closingbell``.
+"""Command line for the daily job (``python -m closingbell`` or ``spark-submit``).
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///shared/closingbell \\
-        -m closingbell daily --data s3://bucket/marketdata --store hdfs:///shared/store \\
+        --py-files closingbell.zip closingbell/__main__.py daily \\
+        --data s3://bucket/marketdata --store hdfs:///shared/store \\
         [--ticker XQZ] [--inventory] [--options] [--trades] [--as-of 2026-12-31] [--downloads]
 
 ``--data`` is a folder of loaded tables, or with ``--downloads`` a download
