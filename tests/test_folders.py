@@ -103,3 +103,30 @@ def test_daily_run_from_downloads(spark, scratch):
     assert [(r["ticker"], r["company_name"], r["isExpired"]) for r in contracts] == [("AAA", "Alpha Co", "effective")]
     rated = spark.read.parquet(f"{store}/trade_ratings").collect()
     assert len(rated) == 1 and rated[0]["CLOSE"] == "1.5"
+
+
+def test_header_only_options_file_clears_stored_contracts(spark, scratch):
+    from closingbell.plans import daily, options
+
+    home = os.path.join(scratch, "home")
+    os.makedirs(os.path.join(home, "CCC"))
+    # Made-up download: one live contract for CCC.
+    with open(os.path.join(home, "CCC", "options.csv"), "w") as fh:
+        fh.write("IDENTIFIER,TICKER,EXPIRATION,STRIKE,TYPE\nCCC170616C00005000,CCC,2017-06-16,5.00,call\n")
+    for name, text in [("companies.csv", "TICKER,NAME\nCCC,Gamma Co\n"), ("list.csv", "name,supported\n")]:
+        with open(os.path.join(home, name), "w") as fh:
+            fh.write(text)
+    store = os.path.join(scratch, "store")
+    path = f"{store}/option_contracts"
+
+    def run():
+        inputs = daily.download_inputs(spark, home)
+        daily.daily_run(spark, inputs, store, update_options=True, as_of="2017-03-03")
+
+    run()
+    assert [r["identifier"] for r in options.read_contracts(spark, path).collect()] == ["CCC170616C00005000"]
+    # The next download of CCC holds only its header: its contracts are cleared.
+    with open(os.path.join(home, "CCC", "options.csv"), "w") as fh:
+        fh.write("COUNT: 0,PAGE: 1\nIDENTIFIER,TICKER,EXPIRATION,STRIKE,TYPE\n")
+    run()
+    assert options.read_contracts(spark, path).count() == 0
