@@ -34,6 +34,7 @@ def trades(spark):
 
 
 def holdings(spark):
+    # Made-up client holdings.
     rows = [
         ("2017-03-03", "AAA", "Alpha", "10", "c1", "1000.00", "usd"),
         ("2017-03-03", "AAA", "Alpha", "5", "c2", "500.00", "usd"),

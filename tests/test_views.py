@@ -6,6 +6,7 @@ def test_shared_view_built_once_and_released(spark):
 
     def build():
         builds.append(1)
+        # A made-up company row.
         return spark.createDataFrame([("AAA", "Alpha Co")], "ticker string, name string")
 
     first = views.shared_view(spark, "companies_under_test", build)
