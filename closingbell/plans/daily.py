@@ -9,8 +9,10 @@ Stored layout below a store folder:
   trade_ratings/    rated trades (when flagged)
   state/            what incremental runs have consumed
 
-Every job is set-based: the number of Spark jobs does not grow with the
-number of tickers, and no data row passes through the driver.
+Inputs come from the loaded tables of a data folder (:func:`table_inputs`)
+or straight from a download folder (:func:`download_inputs`).  Every job is
+set-based: the number of Spark jobs does not grow with the number of
+tickers, and no data row passes through the driver.
 """
 
 from __future__ import annotations
@@ -65,8 +67,9 @@ def consolidate_prices(
 
     ``refreshed`` defaults to the tickers of ``bars`` (the input lines, so a
     ticker whose lines no longer yield any snapshot is cleared).  A batch
-    with a repeated ``_id`` is refused before anything is written.  Lines
-    with an unreadable DATE are written to ``price_quarantine`` and counted.
+    with a repeated ``_id`` is refused before the price table is touched.
+    Lines with an unreadable DATE are written to ``price_quarantine`` and
+    counted while they are written.
     """
     report = RunReport()
     # Lines set aside are counted while they are written, not by a second job.
