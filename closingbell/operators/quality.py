@@ -89,12 +89,12 @@ def bar_quality(bars: DataFrame) -> DataFrame:
         F.sum(F.when(parse_number("CLOSE") == 0, n).otherwise(0)).alias("zero_closes"),
         (F.sum(n) - F.count(F.lit(1))).alias("repeated_lines"),
     )
+    # Versions of a ticker day: distinct OPEN..VOLUME combinations, counted
+    # as distinct structs (nulls equal), so one shuffle keyed on the day.
     revised = (
         lines.where(F.col("DATE").isNotNull())
-        .select("ticker", "DATE", *BAR_VALUES)
-        .distinct()
         .groupBy("ticker", "DATE")
-        .agg(F.count(F.lit(1)).alias("versions"))
+        .agg(F.count_distinct(F.struct(*BAR_VALUES)).alias("versions"))
         .where(F.col("versions") >= 2)
         .groupBy("ticker")
         .agg(F.count(F.lit(1)).alias("revised_days"))
