@@ -20,6 +20,13 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return saved(moved.where("a > b").distinct(), "components")
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct("a", F.lit(1).alias("up")), F.struct(F.col("b").alias("a"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.where("up > 1 or up = 1 and least = 0").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Return ``node, component`` for every node of ``edges`` (two columns of
     one orderable type); the component is its least node.
@@ -30,9 +37,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = (F.col(x) for x in edges.columns)
     now = saved(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "components")
-    mark = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
-    before, after = None, mark(now)
-    while after[0] and before != after:
+    while not _stars(now):
         now = _star(_star(now, larger=True), larger=False)
-        before, after = after, mark(now)
     return now.toDF("node", "component").union(now.select("b", "b").distinct())
