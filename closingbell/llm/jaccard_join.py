@@ -30,6 +30,8 @@ from closingbell.llm.store import saved, sized
 #: Counters that shingles are hashed to, to tell frequent from rare ones.
 COUNTERS = 1 << 20
 _SLICE = 1 << 14
+#: Repeated signatures that may be broadcast.
+BROADCAST_SIGNATURES = 3_000_000
 
 
 def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -117,35 +119,56 @@ def _signature_rows(words: int, levels: np.ndarray, share: float):
     return rows
 
 
-def _tokens(words: int):
+def _side_rows(words: int, bits: int | None):
+    """The sets of one side of each pair, or bitmaps of ``bits`` bits."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vectors.batches_of(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "tokens": pa.array([x.tobytes() for x in shingle_sets(batch, words)], pa.binary())})
+            sets = list(shingle_sets(batch, words))
+            sizes = [len(x) for x in sets]
+            if bits:
+                maps = np.zeros((len(sets), bits), bool)
+                maps[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) >> np.uint64(20)) % np.uint64(bits)] = True
+                sets = np.packbits(maps, axis=1)
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["a", "b", "size", "data"])
 
     return rows
 
 
-def _similar(share: float):
+def _similar_rows(share: float, bits: int | None):
+    """Pairs with enough in common, by their sets, or perhaps enough, by their
+    bitmaps: each bit that differs stands for a shingle that one side lacks."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = np.count_nonzero(both[1:] == both[:-1])
-                keep.append(common >= share * (len(both) - common) - 1e-9)
+            keep, total = [], batch.column("size").to_numpy() + batch.column("other_size").to_numpy()
+            for n, x, y in zip(total.tolist(), batch.column("data"), batch.column("other")):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint8 if bits else np.uint64) for side in (x, y))
+                if bits:
+                    common = (n - int(np.bitwise_count(x ^ y).sum())) // 2  # at most
+                else:
+                    both = np.sort(np.concatenate([x, y]), kind="stable")
+                    common = int(np.count_nonzero(both[1:] == both[:-1]))
+                keep.append(common >= share * (n - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return rows
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    pairs = saved(pairs, "jaccard")
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard")
-    sets = saved(docs.join(sized(ids), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_tokens(words), "doc_id long, tokens binary"), "jaccard")
-    joined = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    return saved(joined.select("a", "b", "x", "y").mapInArrow(_similar(share), "a long, b long"), "jaccard")
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.
+
+    Small bitmaps rule out most others before any set is moved.
+    """
+    for bits in (2048, None):
+        pairs, kind = saved(pairs, "jaccard"), "a long, b long, size long, data binary"
+        heads = saved(pairs.select("a").distinct(), "jaccard")
+        left = docs.join(sized(pairs), docs["doc_id"] == pairs["b"]).select("a", "b", "text")
+        right = docs.join(sized(heads), docs["doc_id"] == heads["a"]).select("a", F.col("a").alias("b"), "text")
+        right = right.mapInArrow(_side_rows(words, bits), kind).toDF("a", "_", "other_size", "other").drop("_")
+        joined = left.mapInArrow(_side_rows(words, bits), kind).join(right, "a")
+        pairs = joined.mapInArrow(_similar_rows(share, bits), "a long, b long")
+    return saved(pairs, "jaccard")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> DataFrame:
@@ -167,9 +190,9 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     equal = saved(sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last"), "jaccard")
     copies = saved(sets.join(sized(equal), "digest").where("doc_id > a").select("a", F.col("doc_id").alias("b")), "jaccard")
     single = docs.join(sized(copies.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
-    marks = saved(single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long"), "jaccard")
+    marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long")
     shared = marks.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    members = saved(marks.join(sized(saved(shared.select("signature", "a"), "jaccard")), "signature"), "jaccard")
+    members = saved(marks.join(sized(saved(shared.select("signature", "a"), "jaccard"), limit=BROADCAST_SIGNATURES), "signature"), "jaccard")
 
     stars = members.where("doc_id > a").groupBy("a", F.col("doc_id").alias("b")).count()
     best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
