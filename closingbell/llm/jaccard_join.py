@@ -119,36 +119,42 @@ def _signature_rows(words: int, levels: np.ndarray, share: float):
     return rows
 
 
-def _side_rows(words: int, bits: int | None):
-    """The sets of one side of each pair, or bitmaps of ``bits`` bits."""
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each hash class of a set, 2 to 4 bits for each shingle."""
+    bits = np.zeros(max(64, 2 << len(tokens).bit_length()), bool)
+    bits[(tokens >> np.uint64(20)).astype(np.int64) % len(bits)] = True
+    return np.packbits(bits)
 
+
+def common_at_most(x: np.ndarray, y: np.ndarray, total: int) -> int:
+    """A bound on what two sets with ``total`` shingles in all have in common:
+    each bit that differs stands for a shingle that one side lacks."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(side.reshape(-1, size), axis=0) for side in (x, y))
+    return (total - int(np.bitwise_count(x ^ y).sum())) // 2
+
+
+def _side_rows(words: int, whole: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vectors.batches_of(batches):
             sets = list(shingle_sets(batch, words))
-            sizes = [len(x) for x in sets]
-            if bits:
-                maps = np.zeros((len(sets), bits), bool)
-                maps[np.repeat(np.arange(len(sets)), sizes), (np.concatenate(sets) >> np.uint64(20)) % np.uint64(bits)] = True
-                sets = np.packbits(maps, axis=1)
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["a", "b", "size", "data"])
+            data = [(x if whole else bitmap(x)).tobytes() for x in sets]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "size": pa.array([len(x) for x in sets], pa.int64()), "data": pa.array(data, pa.binary())})
 
     return rows
 
 
-def _similar_rows(share: float, bits: int | None):
-    """Pairs with enough in common, by their sets, or perhaps enough, by their
-    bitmaps: each bit that differs stands for a shingle that one side lacks."""
-
+def _similar_rows(share: float, whole: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, total = [], batch.column("size").to_numpy() + batch.column("other_size").to_numpy()
-            for n, x, y in zip(total.tolist(), batch.column("data"), batch.column("other")):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint8 if bits else np.uint64) for side in (x, y))
-                if bits:
-                    common = (n - int(np.bitwise_count(x ^ y).sum())) // 2  # at most
-                else:
+            keep, total = [], batch.column("n").to_numpy() + batch.column("m").to_numpy()
+            for n, x, y in zip(total.tolist(), batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(side.as_buffer(), np.uint64 if whole else np.uint8) for side in (x, y))
+                if whole:
                     both = np.sort(np.concatenate([x, y]), kind="stable")
                     common = int(np.count_nonzero(both[1:] == both[:-1]))
+                else:
+                    common = common_at_most(x, y, n)
                 keep.append(common >= share * (n - common) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -160,14 +166,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> Da
 
     Small bitmaps rule out most others before any set is moved.
     """
-    for bits in (2048, None):
-        pairs, kind = saved(pairs, "jaccard"), "a long, b long, size long, data binary"
-        heads = saved(pairs.select("a").distinct(), "jaccard")
-        left = docs.join(sized(pairs), docs["doc_id"] == pairs["b"]).select("a", "b", "text")
-        right = docs.join(sized(heads), docs["doc_id"] == heads["a"]).select("a", F.col("a").alias("b"), "text")
-        right = right.mapInArrow(_side_rows(words, bits), kind).toDF("a", "_", "other_size", "other").drop("_")
-        joined = left.mapInArrow(_side_rows(words, bits), kind).join(right, "a")
-        pairs = joined.mapInArrow(_similar_rows(share, bits), "a long, b long")
+    for whole in (False, True):
+        pairs = saved(pairs, "jaccard")
+        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard")
+        sides = saved(docs.join(sized(ids), "doc_id").mapInArrow(_side_rows(words, whole), "doc_id long, size long, data binary"), "jaccard")
+        joined = pairs.join(sides.toDF("a", "n", "x"), "a").join(sides.toDF("b", "m", "y"), "b")
+        pairs = joined.mapInArrow(_similar_rows(share, whole), "a long, b long")
     return saved(pairs, "jaccard")
 
 
