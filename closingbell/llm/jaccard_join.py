@@ -198,7 +198,14 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     shared = marks.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     members = saved(marks.join(sized(saved(shared.select("signature", "a"), "jaccard"), limit=BROADCAST_SIGNATURES), "signature"), "jaccard")
 
-    stars = members.where("doc_id > a").groupBy("a", F.col("doc_id").alias("b")).count()
+    sizes = sized(sets.select("doc_id", "n_shingles"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Pairs whose sizes allow the similarity."""
+        both = pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
+        return both.where(F.least("n", "m") >= share * F.greatest("n", "m") - 1e-9).select(pairs.columns)
+
+    stars = near(members.where("doc_id > a").groupBy("a", F.col("doc_id").alias("b")).count())
     best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
     links = _verified(best, docs, words, share)
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
@@ -207,7 +214,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     apart = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = saved(named.join(sized(saved(apart.select("signature"), "jaccard")), "signature"), "jaccard")
     one, two = rest.toDF("signature", "a", "ca"), rest.toDF("signature", "b", "cb")
-    pairs = one.join(two, "signature").where("ca < cb").select("a", "b").distinct().join(best, ["a", "b"], "left_anti")
+    pairs = near(one.join(two, "signature").where("ca < cb").select("a", "b").distinct())
     links = links.union(_verified(pairs, docs, words, share)).union(copies)
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
