@@ -7,9 +7,9 @@ frequent one would bring too many documents together, so prefixes that reach
 frequent shingles are extended, until the sets must share two frequent
 shingles of one hash group, and each such pair is a signature.
 
-Documents under a signature are first compared with the one that it names
-most often, which connects most near copies.  Only pairs that are still in
-different groups are then compared.  Every link is checked on whole sets.
+Documents are first compared with the one that most of their signatures name
+first, then one document of each group with one of another, until no more
+groups join.  Only pairs that are still in different groups are then compared.  Every link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -208,9 +208,18 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     stars = near(members.where("doc_id > a").groupBy("a", F.col("doc_id").alias("b")).count())
     best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
     links = _verified(best, docs, words, share)
-    groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    named = members.select("doc_id", "signature").join(sized(saved(groups, "jaccard")), "doc_id", "left")
-    named = saved(named.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
+    while True:
+        # Under each signature, compare one document of every group with one of the first group.
+        groups = saved(connected_components(links).toDF("doc_id", "component"), "jaccard")
+        named = members.select("doc_id", "signature").join(sized(groups), "doc_id", "left")
+        named = saved(named.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
+        heads = saved(named.groupBy("signature", "component").agg(F.min("doc_id").alias("b")), "jaccard")
+        firsts = heads.groupBy("signature").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("signature", "a")
+        pairs = heads.join(sized(saved(firsts, "jaccard"), limit=BROADCAST_SIGNATURES), "signature").where("a < b")
+        found = _verified(near(pairs.select("a", "b").distinct()), docs, words, share)
+        if found.isEmpty():
+            break
+        links = links.union(found)
     apart = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = saved(named.join(sized(saved(apart.select("signature"), "jaccard")), "signature"), "jaccard")
     one, two = rest.toDF("signature", "a", "ca"), rest.toDF("signature", "b", "cb")
