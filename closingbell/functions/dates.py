@@ -16,13 +16,10 @@ def parse_day(c: str | Column) -> Column:
     """The date named by text of exactly the form yyyy-MM-dd, else NULL.
 
     Unpadded (``2024-3-5``), impossible (``2024-02-30``), other layouts
-    (``03/05/2024``) and padded text (`` 2024-03-05``) all give NULL.
+    (``03/05/2024``), signed years and padded text (`` 2024-03-05``) all give NULL.
     """
-    return F.try_to_date(_c(c), DAY_FORMAT)
-
-
-def is_valid_day(c: str | Column) -> Column:
-    return parse_day(c).isNotNull()
+    text = _c(c)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, DAY_FORMAT))
 
 
 def year_key(day: str | Column) -> Column:

@@ -13,6 +13,8 @@ about a tenth of them, so no step groups trades by client into one task:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,16 +91,17 @@ def holdings_per_client(holdings: DataFrame) -> DataFrame:
     )
 
 
-def rate_trades_with_holdings(trades: DataFrame, holdings: DataFrame, bars: DataFrame) -> DataFrame:
+def rate_trades_with_holdings(trades: DataFrame, holdings: DataFrame, bars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rating as the per-ticker job produces it: each trade repeated once
     per holdings row of its client (once when it has none), then rated
     against every price line of its ticker and day.  No holding column is
-    output, so only the count per client is joined."""
-    rated = rate_trades(trades, bars)
+    output, so only the count per client is joined.  ``keep`` names further
+    trade columns to return."""
+    rated = rate_trades(trades, bars, list(keep))
     counts = holdings_per_client(holdings)
     joined = rated.join(counts, rated["client_id"] == counts["client"], "left")
     copies = F.coalesce(F.col("holding_rows"), F.lit(1))
-    return joined.select(*RATING_COLUMNS, F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).drop("_copy")
+    return joined.select(*RATING_COLUMNS, *keep, F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).drop("_copy")
 
 
 def rating_counts(rated: DataFrame, by: str) -> DataFrame:
@@ -196,8 +199,8 @@ def heavy_hitter_clients(trades: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_distinct_clients(trades: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ticker, a HyperLogLog++ estimate of distinct non-null client ids."""
-    return trades.groupBy("ticker").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients")
-    )
+def approx_distinct_clients(trades: DataFrame, precision: int = 14) -> DataFrame:
+    """Per ticker, an estimate of its distinct non-null client ids from a
+    HyperLogLog sketch of ``2**precision`` registers."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("client_id", precision))
+    return trades.groupBy("ticker").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("clients"))

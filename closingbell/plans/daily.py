@@ -2,11 +2,11 @@
 
 Stored layout below a store folder:
   price/            price snapshots, partitioned by ``ticker_key``
-  price_quarantine/ lines of the last run whose DATE could not be read
+  price_quarantine/ lines whose DATE could not be read, per ticker
   skipped/          listed tickers without price lines (last run)
   inventory/        company inventory with supported flags (when flagged)
   option_contracts/ live contracts per directory ticker (when flagged)
-  trade_ratings/    rated trades (when flagged)
+  trade_ratings/    rated trades per ticker (when flagged)
   state/            what incremental runs have consumed
 
 Inputs come from the loaded tables of a data folder (:func:`table_inputs`)
@@ -21,7 +21,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -48,6 +48,8 @@ class RunReport:
     quarantined_lines: int = 0
     cleared_tickers: list[str] = field(default_factory=list)
     jobs: list[str] = field(default_factory=list)
+    # Jobs left out because their export was missing or empty.
+    skipped_jobs: list[str] = field(default_factory=list)
 
 
 def price_path(store: str) -> str:
@@ -59,6 +61,11 @@ def read_prices(spark: SparkSession, store: str) -> DataFrame:
     return sinks.read_stored(spark, price_path(store), schemas.PRICE_SNAPSHOTS, key_col=PRICE_KEY)
 
 
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Stored lines whose DATE could not be read."""
+    return sinks.read_stored(spark, f"{store.rstrip('/')}/price_quarantine", schemas.DAILY_BARS, key_col=PRICE_KEY)
+
+
 def consolidate_prices(
     bars: DataFrame, store: str, refreshed: DataFrame | None = None, latest: int = 10
 ) -> RunReport:
@@ -67,22 +74,20 @@ def consolidate_prices(
 
     ``refreshed`` defaults to the tickers of ``bars`` (the input lines, so a
     ticker whose lines no longer yield any snapshot is cleared).  A batch
-    with a repeated ``_id`` is refused before the price table is touched.
+    with a repeated ``_id`` is refused before anything is written.
     Lines with an unreadable DATE are written to ``price_quarantine`` and
-    counted while they are written.
+    counted.
     """
     report = RunReport()
-    # Lines set aside are counted while they are written, not by a second job.
-    seen = Observation("price_quarantine")
-    quarantine = Q.quarantined_bars(bars).observe(seen, F.count(F.lit(1)).alias("lines"))
-    sinks.replace_all(quarantine, f"{store.rstrip('/')}/price_quarantine")
-    report.quarantined_lines = seen.get["lines"]
     batch = P.consolidated_snapshots(bars, latest)
     if refreshed is None:
         refreshed = bars.select("ticker").distinct()
     report.cleared_tickers = sinks.replace_keys(
         batch, price_path(store), PRICE_KEY, refreshed, key_expr="ticker", unique="_id"
     )
+    quarantine = Q.quarantined_bars(bars)
+    sinks.replace_keys(quarantine, f"{store.rstrip('/')}/price_quarantine", PRICE_KEY, refreshed, key_expr="ticker", unique=None)
+    report.quarantined_lines = quarantine.count()
     report.jobs.append("prices")
     return report
 
@@ -184,7 +189,9 @@ def daily_run(
 def _dimension_jobs(spark, inputs, companies, store, report, ticker,
                     update_inventory, update_options, update_trades, as_of) -> None:
     bars, listed = inputs.bars, inputs.listed
-    if update_inventory:
+    if update_inventory and companies.isEmpty():
+        report.skipped_jobs.append("inventory")
+    elif update_inventory:
         sinks.replace_all(I.inventory_supported(companies, listed), f"{store}/inventory")
         report.jobs.append("inventory")
     if update_options:
@@ -195,18 +202,21 @@ def _dimension_jobs(spark, inputs, companies, store, report, ticker,
             dirs = None if dirs is None else dirs.where(F.col("dir_ticker") == ticker)
         option_jobs.store_contracts(listings, companies, f"{store}/option_contracts", as_of, dirs)
         report.jobs.append("options")
-    if update_trades:
+    if update_trades and inputs.trades.isEmpty():
+        report.skipped_jobs.append("trades")
+    elif update_trades:
         trades = inputs.trades
         if ticker is not None:
             trades = trades.where(F.col("ticker") == ticker)
-        rated = T.rate_trades_with_holdings(trades, inputs.holdings, bars)
-        sinks.replace_all(rated, f"{store}/trade_ratings")
+        rated = T.rate_trades_with_holdings(trades, inputs.holdings, bars, keep=["ticker"])
+        rated_tickers = trades.select("ticker").distinct()
+        sinks.replace_keys(rated, f"{store}/trade_ratings", PRICE_KEY, rated_tickers, key_expr="ticker", unique=None)
         report.jobs.append("trades")
 
 
 def refresh_since_last_run(bars: DataFrame, store: str, latest: int = 10) -> RunReport:
-    """Incremental refresh: recompute only tickers with lines loaded after
-    the last consumed load time, from all of their lines, and record the new
+    """Incremental refresh: recompute only tickers with lines loaded at or
+    after the last consumed load time (later lines can share that time), from all of their lines, and record the new
     load time.  Untouched tickers are not rewritten.  Rerunning after a stop
     recomputes the same tickers, so the stored table ends the same."""
     spark = bars.sparkSession
@@ -215,7 +225,7 @@ def refresh_since_last_run(bars: DataFrame, store: str, latest: int = 10) -> Run
     last = None
     if sinks.table_exists(spark, state_path):
         last = spark.read.schema(state_schema).parquet(state_path).agg(F.max("consumed_until")).first()[0]
-    new_lines = bars if last is None else bars.where(F.col("fetched_at") > F.lit(last))
+    new_lines = bars if last is None else bars.where(F.col("fetched_at") >= F.lit(last))
     touched = new_lines.select("ticker").distinct()
     report = consolidate_prices(bars.join(touched, "ticker", "left_semi"), store, touched, latest)
     consumed = bars.agg(F.max("fetched_at").alias("consumed_until"))

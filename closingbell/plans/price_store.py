@@ -103,7 +103,7 @@ def daily_run_single_ticker_trades(spark: SparkSession, data_dir: str) -> DataFr
     ticker's trades, rated after pairing with their clients' holdings."""
     store = run_dir(spark, "daily_one_trades")
     daily.daily_run(spark, data_dir, store, ticker=REPORT_TICKER, update_trades=True)
-    return sinks.read_stored(spark, f"{store}/trade_ratings", schemas.TRADE_RATINGS)
+    return sinks.read_stored(spark, f"{store}/trade_ratings", schemas.TRADE_RATINGS, key_col=daily.PRICE_KEY)
 
 
 def snapshot_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

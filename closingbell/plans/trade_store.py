@@ -28,7 +28,7 @@ RUN_CUTOFFS = ["2026-01-01", "2026-07-01", None]
 
 
 def ratings_path(store: str) -> str:
-    return f"{store.rstrip('/')}/trade_ratings"
+    return f"{store.rstrip('/')}/trade_ratings_appended"
 
 
 def last_consumed(spark: SparkSession, path: str) -> int | None:

@@ -139,7 +139,9 @@ def replace_keys(
         refreshed = refreshed.toDF("_key")
         written = staged.select(F.col(key_col).alias("_key")).distinct()
         # Only the names of emptied keys reach the driver, to remove folders.
-        emptied = [r[0] for r in refreshed.distinct().join(written, "_key", "left_anti").collect()]
+        refreshed, written = refreshed.distinct().alias("r"), written.alias("w")
+        same = F.col("r._key").eqNullSafe(F.col("w._key"))
+        emptied = [r[0] for r in refreshed.join(written, same, "left_anti").collect()]
     finally:
         _remove(spark, staged_path)
     for key in emptied:

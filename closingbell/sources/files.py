@@ -5,7 +5,7 @@ header, may use ``\\r\\n`` line ends, and may order or extend its columns
 differently from other files.  Every file is therefore parsed on its own:
 the header is found per file, and values bind to columns by header name.
 All of it is column expressions on the file row (split, array search,
-``from_csv``), so files are parsed in parallel where they are stored and no
+regular expressions), so files are parsed in parallel where they are stored and no
 file crosses the network before its lines are exploded.
 """
 
@@ -22,8 +22,6 @@ PRICE_HEADER = ["DATE", "CLOSE"]
 OPTION_HEADER = ["IDENTIFIER"]
 PRICE_FIELDS = ["DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
 OPTION_FIELDS = ["IDENTIFIER", "TICKER", "EXPIRATION", "STRIKE", "TYPE"]
-# Widest row parsed; fields past it are ignored (vendor files hold 5-8).
-MAX_FIELDS = 32
 
 
 def file_lines(body: str | Column = "body") -> Column:
@@ -102,8 +100,17 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_schema() -> str:
-    return ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line, however many: quotes are removed, doubled
+    quotes undone, and empty fields are NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(',("[^"]*(?:""[^"]*)*"|[^,]*)'), 1)
+
+    def value(x: Column) -> Column:
+        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) > 1)
+        plain = F.when(quoted, F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x)
+        return F.when(plain != "", plain)
+
+    return F.transform(raw, value)
 
 
 def parse_files(files: DataFrame, kind: str, required: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -125,19 +132,11 @@ def parse_files(files: DataFrame, kind: str, required: Sequence[str], fields: Se
         lines_after(lines, pos).alias("_data"),
     )
     exploded = staged.select("file_id", "fetched_at", "dir_ticker", "_header", F.explode("_data").alias("_line"))
-    parsed = F.from_csv(
-        F.col("_line"),
-        _csv_schema(),
-        {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
-         "ignoreTrailingWhiteSpace": "false"},
-    )
-    values = exploded.select("file_id", "fetched_at", "dir_ticker", "_header", parsed.alias("_v"))
-    as_array = F.array(*[F.col(f"_v.c{i}") for i in range(MAX_FIELDS)])
-    with_values = values.select("file_id", "fetched_at", "dir_ticker", "_header", as_array.alias("_values"))
+    with_values = exploded.withColumn("_values", csv_fields(F.col("_line")))
 
     def field(name: str) -> Column:
         at = F.array_position(F.col("_header"), name)
-        return F.when(at > 0, F.element_at("_values", F.when(at > 0, at.cast("int"))))
+        return F.when(at > 0, F.get("_values", at.cast("int") - 1))
 
     return with_values.select(*[field(n).alias(n) for n in fields], "dir_ticker", "fetched_at", "file_id")
 

@@ -57,11 +57,6 @@ def read_downloads(spark: SparkSession, home: str, kinds: Sequence[str] | None =
         if _missing(err):
             return spark.createDataFrame([], schemas.FETCHED_FILES)
         raise
-    # Many small files share one split; spread them over all task slots
-    # (one row per file, so the path hashes evenly) before parsing.
-    slots = spark.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < slots:
-        raw = raw.repartition(slots, "path")
     relative = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
     file_name = F.substring_index(relative, "/", -1)
     kind = F.element_at(F.create_map(*[F.lit(x) for kv in DOWNLOAD_KINDS.items() for x in kv]), file_name)

@@ -98,3 +98,20 @@ def test_price_files_appended_once(spark, scratch):
     assert current_bars.append_price_files(files(spark), path) == 2
     assert current_bars.append_price_files(files(spark), path) == 0
     assert spark.read.parquet(path).count() == 3
+
+
+def test_wide_price_file_parses_next_to_a_normal_one(spark):
+    # Made-up file whose named columns stand after 40 others.
+    extra = ",".join(f"X{i}" for i in range(40))
+    wide = f"{extra},DATE,CLOSE\n{',' * 40}2017-03-03,7\n"
+    rows = [(1, "AAA/price.csv", "price", T0, wide), (2, "BBB/price.csv", "price", T0, "DATE,CLOSE\n2017-03-03,8\n")]
+    got = FL.parse_price_files(spark.createDataFrame(rows, schemas.FETCHED_FILES))
+    assert sorted((r.ticker, r.DATE, r.CLOSE) for r in got.collect()) == [("AAA", "2017-03-03", "7"), ("BBB", "2017-03-03", "8")]
+
+
+def test_dates_need_four_two_and_two_digits(spark):
+    from closingbell.functions.dates import parse_day
+
+    texts = ["2017-03-03", "+12024-01-01", "-2024-01-01", "2024-3-5", "2024-02-30", "2024-01-01\n", None]
+    got = spark.createDataFrame([(x,) for x in texts], "d string").select(parse_day("d").isNotNull()).collect()
+    assert [r[0] for r in got] == [True] + [False] * 6

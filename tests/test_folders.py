@@ -103,6 +103,12 @@ def test_daily_run_from_downloads(spark, scratch):
     assert [(r["ticker"], r["company_name"], r["isExpired"]) for r in contracts] == [("AAA", "Alpha Co", "effective")]
     rated = spark.read.parquet(f"{store}/trade_ratings").collect()
     assert len(rated) == 1 and rated[0]["CLOSE"] == "1.5"
+    # A later run for another ticker, without a company export, clears neither table.
+    os.remove(os.path.join(home, "companies.csv"))
+    again = daily.daily_run(spark, daily.download_inputs(spark, home), store, "BRK B", update_inventory=True, update_trades=True)
+    assert again.skipped_jobs == ["inventory"]
+    assert spark.read.parquet(f"{store}/inventory").count() == 1
+    assert spark.read.parquet(f"{store}/trade_ratings").count() == 1
 
 
 def test_header_only_options_file_clears_stored_contracts(spark, scratch):

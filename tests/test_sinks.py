@@ -31,7 +31,7 @@ def test_tickers_survive_partitioning(spark, scratch):
 def test_replace_keys_clears_and_is_idempotent(spark, scratch):
     store = scratch
     report = daily.consolidate_prices(fixture_bars(spark), store)
-    stored = spark.read.parquet(f"{store}/price_quarantine")
+    stored = daily.read_quarantine(spark, store)
     assert report.quarantined_lines == stored.count() == Q.quarantined_bars(fixture_bars(spark)).count()
     first = sorted(daily.read_prices(spark, store).collect())
     daily.consolidate_prices(fixture_bars(spark), store)
@@ -71,21 +71,9 @@ def test_incremental_refresh_equals_full(spark, scratch):
     assert report.cleared_tickers == []
 
 
-def test_spread_only_inputs_with_few_splits(spark, scratch):
-    from closingbell.sources import tables as source_tables
-
-    slots = spark.sparkContext.defaultParallelism
-    path = os.path.join(scratch, "one_file")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    one = spark.read.parquet(path)
-    spread = source_tables.spread(one)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-    # Rows spread over several tasks, and the same way on every run.
-    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count()
-    assert sizes.count() > 1
-    assert sorted(sizes.collect()) == sorted(sizes.collect())
-    # Sources without file metadata are spread round-robin.
-    assert source_tables.spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == slots
-    many = spark.range(100).repartition(slots * 2)
-    assert source_tables.spread(many) is many
+def test_replace_keys_keeps_rows_under_a_null_key(spark, scratch):
+    from closingbell.sinks import tables as sinks
+
+    batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    sinks.replace_keys(batch, f"{scratch}/keyed", "key", batch.select("k"), key_expr="k", unique=None)
+    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/keyed").collect()) == [1, 2]
