@@ -7,9 +7,11 @@ frequent one would bring too many documents together, so prefixes that reach
 frequent shingles are extended, until the sets must share two frequent
 shingles of one hash group, and each such pair is a signature.
 
-Documents are first compared with the one that most of their signatures name
-first, then one document of each group with one of another, until no more
-groups join.  Only pairs that are still in different groups are then compared.  Every link is checked on whole sets.
+Of the documents with one signature, the one with the fewest rare shingles is
+the most central.  Documents are first compared with the central one that most
+of their signatures name, then one document of each group with one of another,
+until no more groups join.  Only pairs that are still in different groups are
+then compared.  Every link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from closingbell.llm.store import saved, sized
 #: Counters that shingles are hashed to, to tell frequent from rare ones.
 COUNTERS = 1 << 20
 _SLICE = 1 << 14
+#: Classes of set sizes between a size and the least that is similar to it.
+SIZE_CLASSES = 4
 #: Repeated signatures that may be broadcast.
 BROADCAST_SIGNATURES = 3_000_000
 
@@ -79,23 +83,39 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > usual, 1 + 4 * np.log2(np.maximum(counts, 1) / usual), 0).astype(np.uint8)
 
 
-def signatures(tokens: np.ndarray, levels: np.ndarray, share: float) -> np.ndarray:
-    """Signatures of a set: similar sets have at least one in common."""
+def signatures(tokens: np.ndarray, levels: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of a set, and the side of each.
+
+    Similar sets have a signature in common, on side 0 of the smaller and
+    side 1 of the larger one if their classes of sizes differ, else on side 2.
+
+    How many shingles a similar set may lack depends on its size, so frequent
+    shingles are signed once for each class of sizes that it may have.  Near
+    copies of one text then share frequent signatures only if they are about
+    as close to that text as links ask for.
+    """
     size = len(tokens)
-    missing = size - math.ceil(size * share - 1e-9)  # at most, in a similar set
     level = levels[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)]
     rare = tokens[level == 0]
-    if len(rare) > missing:
-        return rare[: missing + 1]
+    least = math.ceil(size * share - 1e-9)
+    found, sides = [rare[: size - least + 1]], [2]
+    if len(rare) > size - least:
+        return found[0], np.full(len(found[0]), 2, np.int8)
     often = tokens[level > 0]
     often = often[np.lexsort((often, level[level > 0]))]
-    found = [rare]
-    own = math.floor(math.log(size) / -math.log(share) + 1e-9)
-    for scale in (own, own + 1):  # similar sets are of the same scale or neighbours
-        salt = np.uint64((scale + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        groups = math.floor(share ** -(scale - 1) / 8)
+    step = -math.log(share) / SIZE_CLASSES
+    own, low, high = (math.floor(math.log(x) / step + 1e-9) for x in (size, least, math.floor(size / share + 1e-9)))
+    for other in range(low, high + 1):
+        smallest = max(least, math.ceil(math.exp(step * other) * (1 - 1e-9)))
+        missing = size - math.ceil(share / (1 + share) * (size + smallest) - 1e-9)  # at most, in a similar set of that class
+        if len(rare) > missing:
+            continue
+        salt = np.uint64((min(own, other) * 4099 + max(own, other) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        side = 2 if other == own else int(other < own)
+        groups = math.floor(math.exp(step * min(own, other)) / 8)
         if groups < 2:
             found.append(vectors.mix(often[: missing + 1 - len(rare)] ^ salt))
+            sides.append(side)
             continue
         some = np.sort(often[: missing + 1 - len(rare) + groups])
         group = (some >> np.uint64(20)) % np.uint64(groups)
@@ -106,15 +126,18 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, share: float) -> np.ndarr
             if not len(pair):
                 break
             found.append(vectors.mix(some[pair] ^ vectors.mix(some[pair + apart] + salt)))
-    return np.unique(np.concatenate(found))
+            sides.append(side)
+    return np.concatenate(found), np.repeat(np.array(sides, np.int8), [len(x) for x in found])
 
 
 def _signature_rows(words: int, levels: np.ndarray, share: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in vectors.batches_of(batches):
-            found = [signatures(x, levels, share) if len(x) else x for x in shingle_sets(batch, words)]
+            sets = list(shingle_sets(batch, words))
+            rare = np.array([np.count_nonzero(levels[(x & np.uint64(COUNTERS - 1)).astype(np.int64)] == 0) for x in sets], np.int64)
+            found, sides = zip(*(signatures(x, levels, share) if len(x) else (x, np.zeros(0, np.int8)) for x in sets))
             ids = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(ids)), "signature": np.concatenate(found).view(np.int64)})
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(ids)), "signature": np.concatenate(found).view(np.int64), "side": np.concatenate(sides), "rare": rare[ids]})
 
     return rows
 
@@ -194,8 +217,11 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     equal = saved(sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last"), "jaccard")
     copies = saved(sets.join(sized(equal), "digest").where("doc_id > a").select("a", F.col("doc_id").alias("b")), "jaccard")
     single = docs.join(sized(copies.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
-    marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long")
-    shared = marks.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long, side byte, rare long")
+    # The text with the fewest rare shingles is the closest to what a group of near copies has in common.
+    central = F.col("rare") * (1 << 40) + F.xxhash64("doc_id").bitwiseAND((1 << 40) - 1)
+    shared = marks.groupBy("signature").agg(F.min_by("doc_id", central).alias("a"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("side").alias("least"), F.max("side").alias("most"))
+    shared = shared.where("low < high and (least = 2 or least < most)")
     members = saved(marks.join(sized(saved(shared.select("signature", "a"), "jaccard"), limit=BROADCAST_SIGNATURES), "signature"), "jaccard")
 
     sizes = sized(sets.select("doc_id", "n_shingles"))
@@ -205,25 +231,25 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
         both = pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
         return both.where(F.least("n", "m") >= share * F.greatest("n", "m") - 1e-9).select(pairs.columns)
 
-    stars = near(members.where("doc_id > a").groupBy("a", F.col("doc_id").alias("b")).count())
+    stars = near(members.where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).count())
     best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
     links = _verified(best, docs, words, share)
     while True:
         # Under each signature, compare one document of every group with one of the first group.
         groups = saved(connected_components(links).toDF("doc_id", "component"), "jaccard")
-        named = members.select("doc_id", "signature").join(sized(groups), "doc_id", "left")
+        named = members.drop("a").join(sized(groups), "doc_id", "left")
         named = saved(named.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
-        heads = saved(named.groupBy("signature", "component").agg(F.min("doc_id").alias("b")), "jaccard")
-        firsts = heads.groupBy("signature").agg(F.min("b").alias("a"), F.max("b").alias("last")).where("a < last").select("signature", "a")
-        pairs = heads.join(sized(saved(firsts, "jaccard"), limit=BROADCAST_SIGNATURES), "signature").where("a < b")
-        found = _verified(near(pairs.select("a", "b").distinct()), docs, words, share)
+        heads = saved(named.groupBy("signature", "component").agg(F.min_by("doc_id", central).alias("b"), F.min(central).alias("central")), "jaccard")
+        firsts = heads.groupBy("signature").agg(F.min_by("b", "central").alias("a"), F.count("b").alias("n")).where("n > 1").select("signature", "a")
+        pairs = heads.join(sized(saved(firsts, "jaccard"), limit=BROADCAST_SIGNATURES), "signature").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        found = _verified(near(pairs.distinct()), docs, words, share)
         if found.isEmpty():
             break
         links = links.union(found)
     apart = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = saved(named.join(sized(saved(apart.select("signature"), "jaccard")), "signature"), "jaccard")
-    one, two = rest.toDF("signature", "a", "ca"), rest.toDF("signature", "b", "cb")
-    pairs = near(one.join(two, "signature").where("ca < cb").select("a", "b").distinct())
+    one, two = (rest.select("signature", F.col("doc_id").alias(x), F.col("component").alias(f"c{x}"), F.col("side").alias(f"s{x}")) for x in "ab")
+    pairs = near(one.join(two, "signature").where("ca < cb and (sa = 2 or sa <> sb)").select("a", "b").distinct())
     links = links.union(_verified(pairs, docs, words, share)).union(copies)
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
