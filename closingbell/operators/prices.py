@@ -3,10 +3,10 @@ month that hold data, and the latest bars.
 
 Design for scale.  Per-ticker anchors come from one aggregation (partial,
 map-side combined, so a ticker with a third of all lines costs no more than
-any other) into a table of one row per ticker, which is joined back to the
-lines.  Spark broadcasts that table when its measured size is under the
-broadcast threshold and otherwise sort-merges with AQE splitting hot keys; the
-lines themselves are never shuffled by ticker.  The latest-N snapshot is a
+any other) into a table of one row per ticker, which is written to the shared
+folder and joined back to the lines.  Spark broadcasts that table when it is
+under the broadcast threshold, without a shuffle of the lines, and otherwise
+sort-merges with AQE splitting hot keys.  The latest-N snapshot is a
 rank filter, which Spark plans as a partial group limit before the shuffle,
 so at most N lines per ticker and map task cross the network.
 """
@@ -22,6 +22,7 @@ from closingbell.functions.dates import month_number, month_text, parse_day, yea
 from closingbell.functions.ids import LATEST_LABEL, snapshot_id
 from closingbell.functions.text import fill_zero_text
 from closingbell.schemas import BAR_COLUMNS, BAR_VALUES, SNAPSHOT_COLUMNS
+from closingbell.session import per_key_table
 
 PERIOD_LABELS = ["current_year", "prev_year", "current_month", "prev_month"]
 
@@ -146,7 +147,7 @@ def with_anchors(dated: DataFrame, scope: Scope = ()) -> DataFrame:
     periods = anchor_periods(dated, scope).select(
         *scope, "ticker", "anchor_year", "anchor_month", "prev_year", "prev_month"
     )
-    return dated.join(periods, [*scope, "ticker"])
+    return dated.join(per_key_table(periods), [*scope, "ticker"])
 
 
 def period_snapshots(dated: DataFrame, labels: list[str] | None = None, scope: Scope = ()) -> DataFrame:

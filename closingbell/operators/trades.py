@@ -8,7 +8,8 @@ about a tenth of them, so no step groups trades by client into one task:
     repeated in place, instead of joining wide holdings rows to every trade.
   * Trades meet bars on (ticker, trade date), a key spread over days; AQE's
     skew handling splits any hot key that remains.
-  * Counts per client or ticker are partial aggregations.
+  * Counts per client or ticker are partial aggregations, written to the
+    shared folder before they meet the trades, so that a hot key can be split.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from closingbell.functions.dates import parse_day
 from closingbell.functions.rating import rated_amount, rating
 from closingbell.functions.text import parse_number
 from closingbell.schemas import HOLDING_COLUMNS, RATING_COLUMNS, TRADE_TEXT_COLUMNS
+from closingbell.session import per_key_table
 
 TRADE_COLUMNS = [*TRADE_TEXT_COLUMNS, "received_at"]
 HOLDING_OUTPUT = ["asofdate", "holding_ticker", "company_name", "volume", "client", "value_usd", "acc_type"]
@@ -98,7 +100,7 @@ def rate_trades_with_holdings(trades: DataFrame, holdings: DataFrame, bars: Data
     output, so only the count per client is joined.  ``keep`` names further
     trade columns to return."""
     rated = rate_trades(trades, bars, list(keep))
-    counts = holdings_per_client(holdings)
+    counts = per_key_table(holdings_per_client(holdings))
     joined = rated.join(counts, rated["client_id"] == counts["client"], "left")
     copies = F.coalesce(F.col("holding_rows"), F.lit(1))
     return joined.select(*RATING_COLUMNS, *keep, F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).drop("_copy")
@@ -112,19 +114,19 @@ def rating_counts(rated: DataFrame, by: str) -> DataFrame:
 def trades_without_bar(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Trades no price line matches on ticker and DATE text = trans_date."""
     days = bars.select(F.col("ticker"), F.col("DATE").alias("trans_date")).distinct()
-    return trades.join(days, ["ticker", "trans_date"], "left_anti").select("_id", "ticker", "trans_date", "received_at")
+    return trades.join(per_key_table(days), ["ticker", "trans_date"], "left_anti").select("_id", "ticker", "trans_date", "received_at")
 
 
 def trades_unknown_clients(trades: DataFrame, holdings: DataFrame) -> DataFrame:
     """Trades whose client_id is null or in no holdings export."""
     clients = holdings.where(F.col("client").isNotNull()).select(F.col("client").alias("client_id")).distinct()
-    return trades.join(clients, "client_id", "left_anti").select("_id", "client_id", "ticker", "received_at")
+    return trades.join(per_key_table(clients), "client_id", "left_anti").select("_id", "client_id", "ticker", "received_at")
 
 
 def holdings_unpriced(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     """Holdings whose ticker is null or has no price line."""
     priced = bars.select("ticker").distinct()
-    return holdings.join(priced, "ticker", "left_anti").select("asofdate", "client", "ticker")
+    return holdings.join(per_key_table(priced), "ticker", "left_anti").select("asofdate", "client", "ticker")
 
 
 def latest_holdings(holdings: DataFrame) -> DataFrame:

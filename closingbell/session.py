@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for.  AQE re-plans joins from runtime sizes
 # (broadcast only when the measured side is under the threshold) and splits
@@ -47,3 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/closingbell/{job}/{uuid.uuid4().hex}"
+
+
+def per_key_table(df: DataFrame) -> DataFrame:
+    """Write a table of one row per key to the shared folder and read it back.
+
+    A join with a large table then has a plain scan on this side: Spark knows
+    its size and broadcasts it if it is small, without a shuffle of the large
+    table, and otherwise splits hot keys, which it can't do behind an
+    aggregation.
+    """
+    path = run_dir(df.sparkSession, "per_key")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -89,3 +89,33 @@ def test_heavy_hitters_exact_share(spark):
     df = spark.createDataFrame(rows, schemas.TRADES)
     got = {r["client_id"]: r for r in T.heavy_hitter_clients(df, share=0.05).collect()}
     assert set(got) == {"big"} and got["big"]["trades"] == 100.0
+
+
+def test_unknown_clients_and_missing_bars(spark):
+    known = {r.client for r in holdings(spark).collect()}
+    found = T.trades_unknown_clients(trades(spark), holdings(spark))
+    assert sorted(r._id for r in found.collect()) == sorted(r._id for r in trades(spark).collect() if r.client_id not in known)
+    missing = {r._id for r in T.trades_without_bar(trades(spark), fixture_bars(spark)).collect()}
+    assert "t11" in missing and not missing & {"t01", "t05", "t10"}
+
+
+def test_trades_are_not_shuffled_for_small_tables_and_hot_clients_split(spark):
+    hot = spark.range(0, 300_000, 1, 8).selectExpr(
+        "cast(id as string) _id", "if(id % 10 < 9, 'c1', cast(id as string)) client_id", "uuid() ticker", "current_timestamp() received_at"
+    )
+
+    def plan(**conf):
+        before = {k: spark.conf.get(k) for k in conf}
+        try:
+            for k, v in conf.items():
+                spark.conf.set(k, v)
+            found = T.trades_unknown_clients(hot, holdings(spark))
+            found.collect()
+            return found._jdf.queryExecution().executedPlan().toString()
+        finally:
+            for k, v in before.items():
+                spark.conf.set(k, v)
+
+    assert "hashpartitioning" not in plan()
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    assert "skew=true" in plan(**{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}, **small)
