@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+
 from closingbell.llm.components import connected_components
-from closingbell.llm.jaccard_join import similar_documents
+from closingbell.llm.jaccard_join import COUNTERS, signatures, similar_documents
 from closingbell.llm.substring_dedup import remove_repeated_words
 from closingbell.llm.suffix_dedup import remove_repeated_bytes
 
@@ -72,6 +74,19 @@ def test_similar_sets_link(documents):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(3)
+    for _ in range(4000):
+        levels = np.where(rng.random(COUNTERS // 64) < rng.choice([0, 0.1, 0.3]), 0, rng.integers(1, 9, COUNTERS // 64)).astype(np.uint8).repeat(64)
+        pool = np.unique(rng.integers(0, 1 << 63, rng.integers(1, 400), dtype=np.uint64))
+        rng.shuffle(pool)
+        common = -(-3 * len(pool) // 4)  # the least that links
+        cut = rng.integers(common, len(pool) + 1)
+        x, y = np.sort(pool[:cut]), np.sort(np.concatenate([pool[:common], pool[cut:]]))
+        first, second = (set(zip(*(v.tolist() for v in signatures(z, levels, 0.75)))) for z in (x, y))
+        assert any((a, 2 if side == 2 else 1 - side) in second for a, side in first), (len(x), len(y))
+
+
 def test_no_documents(documents):
     for operator in (remove_repeated_words, remove_repeated_bytes, similar_documents):
         assert operator(documents()).count() == 0
