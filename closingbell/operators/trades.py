@@ -134,7 +134,7 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     valid = holdings.where(F.col("client").isNotNull() & parse_day("asofdate").isNotNull()).distinct()
     latest = valid.groupBy("client").agg(F.max(parse_day("asofdate")).alias("_latest"))
     return (
-        valid.join(latest, "client")
+        valid.join(per_key_table(latest), "client")
         .where(parse_day("asofdate") == F.col("_latest"))
         .select(*HOLDING_COLUMNS)
     )
