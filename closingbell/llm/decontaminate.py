@@ -1,7 +1,8 @@
 """Search for benchmark items in training documents, edited copies included.
 
-Short word n-grams of the items are looked up in every document.  N-grams
-that many documents have say little, so an item's rarest ones are its seeds.
+Short word n-grams of the items are looked up in every document.  Each one
+that an item and a document share is a seed: edits and cuts leave different
+parts of an item, so no choice among its n-grams would lead to every copy.
 The words around the seeds of one item in one document are aligned with the
 item by the Smith-Waterman algorithm, whose score tolerates words that were
 changed, added or left out.
@@ -95,22 +96,30 @@ def align(item: np.ndarray, passage: np.ndarray, differ: float = -1.0, gap: floa
     return best / max(len(item), 1)
 
 
-def _score_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(batch.column("item"), batch.column("passage"))
-        scores = [align(*(x.values.to_numpy() for x in pair)) for pair in pairs]
-        yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"), batch.column("at"), pa.array(scores, pa.float64())], ["doc_id", "item_id", "at", "score"])
+def _score_rows(min_score: float):
+    def score(item: np.ndarray, passage: np.ndarray) -> float:
+        # The share of the item's words that the passage has is the most an alignment can reach.
+        most = np.isin(item, passage).mean()
+        return align(item, passage) if most >= min_score else 0.0
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("item"), batch.column("passage"))
+            scores = [score(*(x.values.to_numpy() for x in pair)) for pair in pairs]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"), batch.column("at"), pa.array(scores, pa.float64())], ["doc_id", "item_id", "at", "score"])
+
+    return rows
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 3, seeds: int = 12, min_score: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 3, min_score: float = 0.5) -> DataFrame:
     """Return ``doc_id, item_id, at, score`` for every benchmark item that a
     document holds, exactly or edited, with the best place and its score.
 
-    The ``seeds`` n-grams of an item that are in the fewest documents, each
-    of ``length`` words, lead to candidates; those whose alignment reaches
-    ``min_score`` are returned.  Items with fewer words than an n-gram and
-    null texts match nothing.  Items with equal text are each reported; rows
-    with one ``doc_id`` count as one document; other columns are ignored.
+    Every n-gram of ``length`` words that a document shares with an item
+    leads to a candidate; those whose alignment reaches ``min_score`` are
+    returned.  Items with fewer words than an n-gram and null texts match
+    nothing.  Items with equal text are each reported; rows with one
+    ``doc_id`` count as one document; other columns are ignored.
     """
     items = saved(benchmark.select("item_id", F.lower("text").alias("text")).where("item_id is not null").mapInArrow(_item_rows(length), "item_id long, item array<long>, grams array<long>"), "leaks")
     grams = saved(items.select("item_id", F.explode("grams").alias("gram")), "leaks")
@@ -120,15 +129,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 3, seeds: in
     packed[filled.column("byte").to_numpy()] = filled.column("bits").to_numpy()
 
     hits = docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(_hit_rows(length, 2 * longest, packed), "doc_id long, at int, gram long, passage array<long>")
-    hits = saved(hits.join(sized(saved(grams.select("gram").distinct(), "leaks")), "gram"), "leaks")
-    spread = hits.select("doc_id", "gram").distinct().groupBy("gram").agg(F.count("*").alias("n"))
-    ranked = grams.join(spread, "gram").groupBy("item_id").agg(F.slice(F.sort_array(F.collect_set(F.struct("n", "gram"))), 1, seeds).alias("rare"))
-    chosen = saved(ranked.select("item_id", F.explode("rare.gram").alias("gram")), "leaks")
     # One candidate for each stretch of an item's length: its first seed stands for the others.
     stretch = F.floor(F.col("at") / max(longest, 1))
-    places = hits.join(sized(chosen), "gram").groupBy("doc_id", "item_id", stretch.alias("stretch")).agg(F.min(F.struct("at", "passage")).alias("place"))
+    places = hits.join(sized(grams), "gram").groupBy("doc_id", "item_id", stretch.alias("stretch")).agg(F.min(F.struct("at", "passage")).alias("place"))
     pairs = places.select("doc_id", "item_id", "place.*").join(sized(items.select("item_id", "item")), "item_id")
-    scored = pairs.select("doc_id", "item_id", "at", "item", "passage").mapInArrow(_score_rows, "doc_id long, item_id long, at int, score double")
+    scored = pairs.select("doc_id", "item_id", "at", "item", "passage").mapInArrow(_score_rows(min_score), "doc_id long, item_id long, at int, score double")
     best = scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", -F.col("at"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("at"), "best.score")
 
