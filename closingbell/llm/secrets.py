@@ -1,7 +1,9 @@
 """Search for credentials, and how many owners share each of them.
 
 Known formats are always reported.  Other long strings that mix letters and
-digits are candidates: whether one is a secret depends on who has it.  A
+digits are candidates: whether one is a secret depends on who has it.  Keys
+can hold slashes and dots, as paths and host names do; those repeat more of
+their characters, which tells them apart.  A
 value that stands in the files of many owners is a copied example, a test
 constant or a file hash; one that a single owner has looks live.
 """
@@ -26,6 +28,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 HEX = re.compile("[0-9a-f]{24,}")
 CANDIDATE = re.compile("[A-Za-z0-9+_=-]{20,}")
+#: Like a candidate, with slashes and dots inside; neither a sentence's full stop nor a name before "=" belongs to it.
+JOINED = re.compile("[A-Za-z0-9+/][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2}")
 FINDINGS = "doc_id long, owner string, repository string, kind int, start int, stop int, value binary"
 
 
@@ -34,18 +38,31 @@ def entropy(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def _candidate(m: re.Match) -> bool:
+    return bool(re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])) and entropy(m[0]) >= 3.5
+
+
+def _joined(m: re.Match) -> bool:
+    """Whether a string with slashes or dots is one key.  Random ones reach
+    at least 0.8 of the entropy that their length allows; few paths do."""
+    value = m[0]
+    if not re.search("[/.]", value) or value.startswith("//") and m.string[m.start() - 1 : m.start()] == ":":
+        return False
+    mixed = all(re.search(x, value) for x in ("[0-9]", "[a-z]", "[A-Z]"))
+    return mixed and entropy(value) >= 0.8 * math.log2(min(len(value), 64))
+
+
 def find(text: str) -> list[tuple[int, int, int, str]]:
     """Kind, start, end and value of every finding; a candidate that
-    overlaps a known format is left out."""
+    overlaps a known format is left out, and so is a part of another one."""
     found = [(0, *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(1, *m.span(), m[0]) for m in ACCESS.finditer(text)]
     found += [(2, *m.span(), m[0]) for m in HEX.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        value = m[0]
-        if re.search("[0-9]", value) and re.search("[A-Za-z]", value) and entropy(value) >= 3.5:
-            if not any(m.start() < stop and start < m.end() for _, start, stop, _ in known):
-                found.append((3, *m.span(), value))
+    for pattern, fits in ((JOINED, _joined), (CANDIDATE, _candidate)):
+        known = list(found)
+        for m in pattern.finditer(text):
+            if fits(m) and not any(m.start() < stop and start < m.end() for _, start, stop, _ in known):
+                found.append((3, *m.span(), m[0]))
     return found
 
 
