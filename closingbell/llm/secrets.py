@@ -114,17 +114,16 @@ def redact(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns and
     all rows stay, and ``n_chars`` is brought up to date if it is there."""
     found = sized(saved(spans_by_document(find_secrets(docs, **options)).withColumnRenamed("found", "_found"), "secrets"), "_found")
-    # Spans are cut from the last to the first; overlapping ones are joined.
+    # Spans come by start; one that begins within those before it only moves their end.
     cut = F.aggregate(
-        F.reverse("_found"),
-        F.struct(F.col("text").alias("text"), F.lit(2**31 - 1).alias("low")),
+        "_found",
+        F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
         lambda done, x: F.struct(
-            F.when(
-                x.stop <= done.low, F.concat(F.substring(done.text, F.lit(1), x.start), F.lit(mark), done.text.substr(x.stop + 1, F.length(done.text)))
-            ).otherwise(F.concat(F.substring(done.text, F.lit(1), x.start), F.substring(done.text, done.low + 1, F.length(done.text)))).alias("text"),
-            x.start.alias("low"),
+            F.when(x.start < done.end, done.text).otherwise(F.concat(done.text, F.col("text").substr(done.end + 1, x.start - done.end), F.lit(mark))).alias("text"),
+            F.greatest(done.end, x.stop).alias("end"),
         ),
-    ).text
+        lambda done: F.concat(done.text, F.col("text").substr(done.end + 1, F.length("text"))),
+    )
     text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(cut)
     out = docs.join(found, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
