@@ -4,6 +4,8 @@ A byte-level BPE tokenizer first splits a text into words that keep their
 leading space, and encodes each on its own.  A text cut at single spaces
 therefore has the ids of its parts, and each distinct part is encoded once
 per Python worker.  The memory is bounded; parts beyond it are encoded anew.
+Texts that hold an added token's name, such as ``<|endoftext|>``, are encoded
+whole: the tokenizer cuts them there first.
 """
 
 from __future__ import annotations
@@ -46,12 +48,13 @@ class _Parts(dict):
 
 
 class TextEncoder:
-    """Encodes texts as ``add_special_tokens=False`` does; the names of
-    special tokens in a text are ordinary text."""
+    """Encodes texts as the tokenizer does with ``add_special_tokens=False``:
+    none are added, and the names of added tokens in a text get their ids."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.plain, self.spaced = _Parts(self, ""), _Parts(self, " ")
 
@@ -59,6 +62,8 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
+        if self.added.search(text):
+            return np.frombuffer(self.whole(text), self.kind)
         try:
             first, *rest = text.split(" ")
             if rest and first[-1:].isspace():

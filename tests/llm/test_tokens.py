@@ -1,17 +1,21 @@
 """Exact round trips of tokens, with random and odd texts."""
 
+import os
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from closingbell.llm import encoding, packing, token_files
 
 ENCODER = encoding.TextEncoder(encoding.definition())
+TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 TEXTS = ["two words", "", None, "a  b\n c", "x" * 5000, "It's 12½ км, <|endoftext|>!", "two words", "long text " * 3000]
 
 
 def ids_of(text):
-    return ENCODER.tokenizer.encode(text or "", add_special_tokens=False).ids
+    return TOKENIZER.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
@@ -20,6 +24,13 @@ def test_parts_give_the_ids_of_the_whole(text):
     assert ENCODER.ids(text).tolist() == ids_of(text)
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    name = "<|endoftext|>"
+    for text in (name, f"one {name} two", f"a{name}{name} b", f"{name[:-1]} >"):
+        assert ENCODER.ids(text).tolist() == ids_of(text)
+    assert ENCODER.ids(name).tolist() == [TOKENIZER.token_to_id(name)]
+
+
 @given(st.integers(1, 32), st.data())
 def test_packed_ids_come_back(bits, data):
     ids = np.array(data.draw(st.lists(st.integers(0, 2**bits - 1), min_size=1, max_size=200)), np.uint64)
