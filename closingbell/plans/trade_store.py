@@ -1,17 +1,15 @@
 """Incremental trade ratings.
 
-Each run rates only the trades received after the last consumed arrival
-time and appends them.  The batch is written as its own partition,
-``consumed_until`` = the latest arrival time it holds (epoch microseconds),
-with dynamic partition overwrite: the write and the record of what was
-consumed commit together, a rerun of the same run rewrites the same
-partition instead of appending twice, and the next run starts after the
-greatest partition value.
+The ratings are stored by the day on which their trades arrived (UTC).  Each
+run rates the trades from the last consumed day on and replaces those days,
+because later trades can share the last consumed arrival time.  That time is
+recorded after the ratings are written: a run that was stopped, or is
+repeated, replaces the same days and adds nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell import schemas
@@ -22,54 +20,52 @@ from closingbell.session import run_dir
 from closingbell.sinks import tables as sinks
 from closingbell.sources import tables
 
-STATE_COLUMN = "consumed_until"
+DAY_COLUMN = "arrival_day"  # days since 1970-01-01
+STATE_SCHEMA = "consumed_until timestamp"
 # Arrival cut-offs of the packaged three-run scenario (UTC).
 RUN_CUTOFFS = ["2026-01-01", "2026-07-01", None]
 
 
 def ratings_path(store: str) -> str:
-    return f"{store.rstrip('/')}/trade_ratings_appended"
-
-
-def last_consumed(spark: SparkSession, path: str) -> int | None:
-    """The greatest ``consumed_until`` partition, read from the folder
-    listing (no data file is opened)."""
-    if not sinks.table_exists(spark, path):
-        return None
-    fs, hpath = sinks._fs(spark, path)
-    prefix = f"{STATE_COLUMN}="
-    values = [
-        int(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
-    return max(values) if values else None
-
-
-def rate_new_trades(trades: DataFrame, bars: DataFrame, store: str) -> int:
-    """Rate the trades received after the last run and append them.
-    Returns the arrival time consumed (epoch microseconds), or the previous
-    one when nothing new arrived."""
+    return f"{store.rstrip('/')}/trade_ratings_by_arrival"
+
+
+def state_path(store: str) -> str:
+    return f"{store.rstrip('/')}/state/trades_consumed"
+
+
+def arrival_day(received_at: Column) -> Column:
+    return F.floor(F.unix_seconds(received_at) / 86400)
+
+
+def rate_new_trades(trades: DataFrame, bars: DataFrame, store: str) -> None:
+    """Rate the trades that arrived since the last run.
+
+    ``trades`` holds all trades received so far, or at least those of the
+    last consumed day and later, whose ratings are replaced.  Trades without
+    an arrival time are rated in every run."""
     spark = trades.sparkSession
-    path = ratings_path(store)
-    last = last_consumed(spark, path)
-    arrived = F.unix_micros("received_at")
-    batch = trades if last is None else trades.where(arrived > F.lit(last))
-    until = batch.agg(F.max(arrived)).first()[0]
-    if until is None:
-        return last
-    rated = T.rate_trades(batch, bars).withColumn(STATE_COLUMN, F.lit(str(until)))
+    last = None
+    if sinks.table_exists(spark, state_path(store)):
+        last = spark.read.schema(STATE_SCHEMA).parquet(state_path(store)).agg(arrival_day(F.max("consumed_until"))).first()[0]
+    batch = trades.withColumn(DAY_COLUMN, arrival_day(F.col("received_at")))
+    if last is not None:
+        batch = batch.where(F.col(DAY_COLUMN).isNull() | (F.col(DAY_COLUMN) >= last))
+    rated = T.rate_trades(batch, bars, keep=[DAY_COLUMN])
     (
-        rated.write.partitionBy(STATE_COLUMN)
+        rated.hint("rebalance", DAY_COLUMN)
+        .write.partitionBy(DAY_COLUMN)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
+        .parquet(ratings_path(store))
     )
-    return until
+    consumed = batch.agg(F.max("received_at").alias("consumed_until"))
+    if consumed.first()[0] is not None:
+        sinks.replace_all(consumed, state_path(store))
 
 
 def read_ratings(spark: SparkSession, store: str) -> DataFrame:
-    return sinks.read_stored(spark, ratings_path(store), schemas.TRADE_RATINGS, key_col=STATE_COLUMN)
+    return sinks.read_stored(spark, ratings_path(store), schemas.TRADE_RATINGS, key_col=DAY_COLUMN)
 
 
 def trade_rating_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

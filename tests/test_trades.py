@@ -4,6 +4,7 @@ from builders import LOADED, fixture_bars
 from closingbell import schemas
 from closingbell.functions.rating import FILLED_LABELS, OPEN_LABELS
 from closingbell.operators import trades as T
+from closingbell.plans import trade_store
 
 T1, T2, T3 = FILLED_LABELS
 N1, N2, N3 = OPEN_LABELS
@@ -84,6 +85,13 @@ def test_latest_versions(spark):
     assert (dup["copies"], dup["versions"]) == (3, 2)
 
 
+def test_later_trades_with_the_last_consumed_time_are_rated_once(spark, scratch):
+    every = trades(spark)  # all of them arrive at one time
+    for arrived in (every.where("_id <= 't05'"), every, every):
+        trade_store.rate_new_trades(arrived, fixture_bars(spark), scratch)
+        assert sorted(r._id for r in trade_store.read_ratings(spark, scratch).collect()) == sorted(r._id for r in arrived.collect())
+
+
 def test_heavy_hitters_exact_share(spark):
     rows = [(str(i), "big" if i % 3 == 0 else f"c{i}", "AAA", "buy", "true", "1", "1", "1", "2017-03-03", None, LOADED) for i in range(300)]
     df = spark.createDataFrame(rows, schemas.TRADES)
