@@ -27,6 +27,12 @@ def parse_number(c: str | Column) -> Column:
     return F.trim(_c(c)).try_cast("double")
 
 
+def plain_number(c: str | Column) -> Column:
+    """A double from digits with at most one point and one minus sign before
+    them, spaces around it ignored; NULL for any other text."""
+    return F.when(_c(c).rlike(r"^ *-?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"), F.trim(_c(c)).try_cast("double"))
+
+
 def ticker_of_path(path: str | Column) -> Column:
     """The directory ticker of ``<ticker>/<file>``: the path up to the first '/'."""
     return F.substring_index(_c(path), "/", 1)

@@ -25,10 +25,11 @@ INVENTORY_RENAMES = [
 ]
 
 
-def clean_inventory(companies: DataFrame) -> DataFrame:
+def clean_inventory(companies: DataFrame, *also: str) -> DataFrame:
     """Report names, NULL replaced by "N/A"; all other text kept exactly
-    (leading zeros of CIK, spaces and case of names).  Repeats kept."""
-    return companies.select(*[fill_na_text(src).alias(dst) for src, dst in INVENTORY_RENAMES])
+    (leading zeros of CIK, spaces and case of names).  Repeats kept; columns
+    named in ``also`` come first, unchanged."""
+    return companies.select(*also, *[fill_na_text(src).alias(dst) for src, dst in INVENTORY_RENAMES])
 
 
 def inventory_with_ids(companies: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from closingbell.sources import tables
 # The as-of day the packaged queries report against; jobs take it as an
 # argument that defaults to today.
 REPORT_AS_OF = "2026-12-31"
+LATER_AS_OF = "2027-06-30"
+# The directory that the job for a single one reports on.
+REPORT_DIR = "XQZ"
 
 
 def options_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +78,18 @@ def option_contract_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = tables.option_listings(spark, data_dir)
     companies = tables.companies(spark, data_dir)
     store_contracts(listings, companies, path, REPORT_AS_OF)
-    store_contracts(listings, companies, path, "2027-06-30")
+    store_contracts(listings, companies, path, LATER_AS_OF)
+    return read_contracts(spark, path)
+
+
+def option_contract_single_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidate all directories, then one of them alone half a year later:
+    only its stored contracts change."""
+    path = f"{run_dir(spark, 'options_single')}/option_contracts"
+    listings = tables.option_listings(spark, data_dir)
+    companies = tables.companies(spark, data_dir)
+    store_contracts(listings, companies, path, REPORT_AS_OF)
+    store_contracts(listings.where(F.col("dir_ticker") == REPORT_DIR), companies, path, LATER_AS_OF)
     return read_contracts(spark, path)
 
 
@@ -122,8 +136,8 @@ OPTIONS_WITH_COMPANY_SQL = f"""SELECT identifier, company_name, ticker, expirati
   legal_entity_identifier, central_index_key FROM ({_JOINED}) j"""
 
 
-def live_contracts_sql(as_of: str, dir_ticker: str | None = None) -> str:
-    only_dir = f" AND dir_ticker = '{dir_ticker}'" if dir_ticker else ""
+def live_contracts_sql(as_of: str, dir_ticker: str | None = None, but: str | None = None) -> str:
+    only_dir = f" AND dir_ticker = '{dir_ticker}'" if dir_ticker else f" AND dir_ticker <> '{but}'" if but else ""
     return f"""SELECT ticker || '_' || CAST(n AS VARCHAR) AS _id, 'effective' AS isExpired, identifier, company_name,
   ticker, expiration, strike, type, legal_entity_identifier, central_index_key FROM (
   SELECT *, row_number() OVER (PARTITION BY dir_ticker ORDER BY identifier NULLS FIRST, company_name NULLS FIRST,
@@ -134,7 +148,9 @@ WHERE {valid_day('expiration')} AND {parsed_day('expiration')} >= DATE '{as_of}'
 
 LIVE_CONTRACTS_SQL = live_contracts_sql(REPORT_AS_OF)
 OPTION_CONTRACT_CONSOLIDATION_SQL = LIVE_CONTRACTS_SQL
-OPTION_CONTRACT_RERUN_SQL = live_contracts_sql("2027-06-30")
+OPTION_CONTRACT_RERUN_SQL = live_contracts_sql(LATER_AS_OF)
+OPTION_CONTRACT_SINGLE_TICKER_SQL = f"""{live_contracts_sql(REPORT_AS_OF, but=REPORT_DIR)}
+UNION ALL {live_contracts_sql(LATER_AS_OF, REPORT_DIR)}"""
 OPTIONS_CALLS_SQL = f"SELECT * FROM ({LIVE_CONTRACTS_SQL}) l WHERE type = 'call'"
 OPTIONS_PUTS_SQL = f"SELECT * FROM ({LIVE_CONTRACTS_SQL}) l WHERE type = 'put'"
 LIVE_CONTRACTS_BY_EXPIRY_SQL = f"""SELECT ticker, expiration, count(*) FILTER (WHERE type = 'call') AS calls,

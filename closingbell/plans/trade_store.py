@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closingbell import schemas
 from closingbell.operators import trades as T
 from closingbell.plans import daily
-from closingbell.plans.trades import TRADE_RATINGS_DISTINCT_SQL
+from closingbell.plans.trades import RATED, REPORT_TICKER, TRADE_RATINGS_DISTINCT_SQL
 from closingbell.session import run_dir
 from closingbell.sinks import tables as sinks
 from closingbell.sources import tables
@@ -24,6 +24,8 @@ DAY_COLUMN = "arrival_day"  # days since 1970-01-01
 STATE_SCHEMA = "consumed_until timestamp"
 # Arrival cut-offs of the packaged three-run scenario (UTC).
 RUN_CUTOFFS = ["2026-01-01", "2026-07-01", None]
+# What had arrived before one ticker is rated anew.
+REPLACE_CUTOFF = "2026-07-01"
 
 
 def ratings_path(store: str) -> str:
@@ -82,4 +84,26 @@ def trade_rating_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ratings(spark, store)
 
 
+def store_ratings(trades: DataFrame, holdings: DataFrame, bars: DataFrame, path: str) -> None:
+    """Rate trades after pairing them with their clients' holdings, and
+    replace the stored ratings of their tickers.  Other tickers keep theirs,
+    so a batch without trades clears nothing."""
+    rated = T.rate_trades_with_holdings(trades, holdings, bars, keep=["ticker"])
+    tickers = trades.select("ticker").distinct()
+    sinks.replace_keys(rated, path, daily.PRICE_KEY, tickers, key_expr="ticker", unique=None)
+
+
+def trade_rating_replace_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate the trades received by mid-2026, then all trades of one ticker."""
+    path = f"{run_dir(spark, 'ratings_by_ticker')}/trade_ratings"
+    trades, holdings, bars = (read(spark, data_dir) for read in (tables.trades, tables.holdings, tables.daily_bars))
+    store_ratings(trades.where(F.unix_micros("received_at") < F.lit(daily.utc_micros(REPLACE_CUTOFF))), holdings, bars, path)
+    one = F.col("ticker") == REPORT_TICKER
+    store_ratings(trades.where(one), holdings, bars.where(one), path)
+    return sinks.read_stored(spark, path, schemas.TRADE_RATINGS, key_col=daily.PRICE_KEY)
+
+
 TRADE_RATING_INCREMENTAL_SQL = TRADE_RATINGS_DISTINCT_SQL
+TRADE_RATING_REPLACE_TICKER_SQL = f"""SELECT r.analysis, r.CLOSE, r.OPEN, r._id, r.ask_price, r.book_value, r.client_id
+FROM ({RATED}) r LEFT JOIN holdings h ON h.client = r.client_id
+WHERE coalesce(r.trade_ticker = '{REPORT_TICKER}', false) OR r.received_at < TIMESTAMPTZ '{REPLACE_CUTOFF} 00:00:00+00'"""

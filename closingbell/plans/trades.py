@@ -95,10 +95,6 @@ def duplicate_trade_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.duplicate_trade_ids(_t(spark, data_dir))
 
 
-def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.latest_trade_versions(_t(spark, data_dir))
-
-
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.quarantined_trades(_t(spark, data_dir))
 
@@ -125,25 +121,25 @@ def _label_sql(labels: tuple[str, str, str]) -> str:
       WHEN a / c > 1 THEN '{labels[2]}' ELSE 'N/A' END"""
 
 
-_RATED = f"""SELECT CASE WHEN a IS NULL OR c IS NULL THEN NULL
+RATED = f"""SELECT CASE WHEN a IS NULL OR c IS NULL THEN NULL
     WHEN t.fullfilled = 'true' THEN {_label_sql(FILLED_LABELS)}
     WHEN t.fullfilled = 'false' THEN {_label_sql(OPEN_LABELS)} END AS analysis,
-  b.CLOSE, b.OPEN, t._id, t.ask_price, t.book_value, t.client_id, t.ticker AS trade_ticker
+  b.CLOSE, b.OPEN, t._id, t.ask_price, t.book_value, t.client_id, t.ticker AS trade_ticker, t.received_at
 FROM trades t LEFT JOIN daily_bars b ON b.ticker = t.ticker AND b.DATE = t.trans_date,
 LATERAL (SELECT try_cast(trim(CASE WHEN t.fullfilled = 'true' THEN t.book_value
                                    WHEN t.fullfilled = 'false' THEN t.ask_price END) AS DOUBLE) AS a,
                 try_cast(trim(b.CLOSE) AS DOUBLE) AS c) n"""
 
-TRADE_RATINGS_DISTINCT_SQL = f"SELECT analysis, CLOSE, OPEN, _id, ask_price, book_value, client_id FROM ({_RATED}) r"
+TRADE_RATINGS_DISTINCT_SQL = f"SELECT analysis, CLOSE, OPEN, _id, ask_price, book_value, client_id FROM ({RATED}) r"
 
 TRADE_RATING_CONSOLIDATION_SQL = f"""SELECT r.analysis, r.CLOSE, r.OPEN, r._id, r.ask_price, r.book_value, r.client_id
-FROM ({_RATED}) r LEFT JOIN holdings h ON h.client = r.client_id"""
+FROM ({RATED}) r LEFT JOIN holdings h ON h.client = r.client_id"""
 
 TRADE_RATING_SINGLE_TICKER_SQL = f"""SELECT r.analysis, r.CLOSE, r.OPEN, r._id, r.ask_price, r.book_value, r.client_id
-FROM ({_RATED}) r LEFT JOIN holdings h ON h.client = r.client_id WHERE r.trade_ticker = '{REPORT_TICKER}'"""
+FROM ({RATED}) r LEFT JOIN holdings h ON h.client = r.client_id WHERE r.trade_ticker = '{REPORT_TICKER}'"""
 
-RATING_COUNTS_BY_CLIENT_SQL = f"SELECT client_id, analysis, count(*) AS trades FROM ({_RATED}) r GROUP BY ALL"
-RATING_COUNTS_BY_TICKER_SQL = f"SELECT trade_ticker AS ticker, analysis, count(*) AS trades FROM ({_RATED}) r GROUP BY ALL"
+RATING_COUNTS_BY_CLIENT_SQL = f"SELECT client_id, analysis, count(*) AS trades FROM ({RATED}) r GROUP BY ALL"
+RATING_COUNTS_BY_TICKER_SQL = f"SELECT trade_ticker AS ticker, analysis, count(*) AS trades FROM ({RATED}) r GROUP BY ALL"
 
 TRADES_WITH_CLIENTS_SQL = f"SELECT {_TRADE_COLS}, {_HOLDING_COLS} FROM trades t LEFT JOIN holdings h ON t.client_id = h.client"
 TRADES_FOR_TICKER_SQL = f"{TRADES_WITH_CLIENTS_SQL} WHERE t.ticker = '{REPORT_TICKER}'"
@@ -164,11 +160,6 @@ DUPLICATE_TRADE_IDS_SQL = """SELECT _id, count(*) AS copies,
   count(DISTINCT (client_id, ticker, trans_type, fullfilled, book_value, ask_price, trans_volume, trans_date, fullfilled_date, received_at)) AS versions,
   min(received_at) AS first_received_at, max(received_at) AS last_received_at
 FROM trades GROUP BY _id HAVING count(*) >= 2"""
-TRADES_LATEST_VERSION_SQL = """SELECT _id, client_id, ticker, trans_type, fullfilled, book_value, ask_price, trans_volume,
-  trans_date, fullfilled_date, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY _id ORDER BY received_at DESC, client_id NULLS FIRST, ticker NULLS FIRST,
-    trans_type NULLS FIRST, fullfilled NULLS FIRST, book_value NULLS FIRST, ask_price NULLS FIRST,
-    trans_volume NULLS FIRST, trans_date NULLS FIRST, fullfilled_date NULLS FIRST) AS rn FROM trades) WHERE rn = 1"""
 TRADE_QUARANTINE_SQL = f"""SELECT * FROM (SELECT t.*, CASE
     WHEN fullfilled IS NULL OR fullfilled NOT IN ('true', 'false') THEN 'flag'
     WHEN trans_type IS NULL OR trans_type NOT IN ('buy', 'sell') THEN 'type'

@@ -56,6 +56,10 @@ FETCHED_FILES = StructType(
     ]
 )
 
+NEWS = StructType(_text("ticker", "TITLE", "PUBLICATION_DATE", "URL", "SUMMARY"))
+# Downloaded files that hold no data lines.
+BARE_FILES = StructType([StructField("file_id", LongType(), True), *_text("path", "status")])
+
 SNAPSHOT_COLUMNS = [
     "asofDate", "open", "high", "low", "close", "trade_volume", "snapshot_type", "ticker", "_id",
 ]
@@ -85,4 +89,5 @@ TABLES = {
     "holdings": HOLDINGS,
     "trades": TRADES,
     "fetched_files": FETCHED_FILES,
+    "download_folder": FETCHED_FILES,
 }

@@ -20,6 +20,8 @@ from closingbell.functions.text import ticker_of_path
 
 PRICE_HEADER = ["DATE", "CLOSE"]
 OPTION_HEADER = ["IDENTIFIER"]
+#: A field by which each kind's header is told from the lines above it.
+HEADER_FIELDS = {"price": "DATE", "options": "IDENTIFIER", "news": "TITLE", "companies": "TICKER", "list": "name"}
 PRICE_FIELDS = ["DATE", "OPEN", "HIGH", "LOW", "CLOSE", "VOLUME"]
 OPTION_FIELDS = ["IDENTIFIER", "TICKER", "EXPIRATION", "STRIKE", "TYPE"]
 
@@ -30,6 +32,25 @@ def file_lines(body: str | Column = "body") -> Column:
     return F.transform(F.split(b, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
 
 
+def file_records(body: str = "body") -> Column:
+    """The file's records: like lines, but a line break inside quotes does
+    not end one.  Only quotes are counted: doubled ones leave the count even.
+    """
+    # Between quotes, every second piece lies outside.  A quote is written as "q and the end of a record as "n,
+    # which no piece holds, so that the pieces can be joined and cut anew.
+    pieces = F.split(body, '"', -1)
+    coded = F.transform(pieces, lambda x, i: F.when(i % 2 == 0, F.regexp_replace(x, "\r?\n", '"n')).otherwise(x))
+    return F.transform(F.split(F.array_join(coded, '"q'), '"n', -1), lambda x: F.replace(x, F.lit('"q'), F.lit('"')))
+
+
+def newest_versions(files: DataFrame, *scope: str) -> DataFrame:
+    """The newest file of each path (within ``scope``) that is not empty; of
+    several fetched at once the one with the greatest ``file_id``."""
+    full = files.where("body <> ''")
+    newest = full.groupBy(*scope, "path").agg(F.max(F.struct("fetched_at", "file_id")).file_id.alias("file_id"))
+    return full.join(newest.select("file_id"), "file_id", "left_semi")
+
+
 def header_position(lines: Column, required: Sequence[str]) -> Column:
     """1-based index of the first line whose comma-separated fields include
     every name in ``required``; 0 when there is none."""
@@ -51,11 +72,10 @@ def lines_after(lines: Column, pos: Column) -> Column:
 
 
 def _kind_header(kind: Column, lines: Column) -> Column:
-    return (
-        F.when(kind == "price", header_position(lines, ["DATE"]))
-        .when(kind == "options", header_position(lines, OPTION_HEADER))
-        .otherwise(F.lit(0))
-    )
+    at = F.lit(0)
+    for name, field in HEADER_FIELDS.items():
+        at = F.when(kind == name, header_position(lines, [field])).otherwise(at)
+    return at
 
 
 def scan_preamble(files: DataFrame) -> DataFrame:
@@ -79,7 +99,8 @@ def classify_files(files: DataFrame) -> DataFrame:
     """Status of each file: "empty" (zero bytes), "no_header", "header_only"
     or "data", with the number of non-empty lines after the header.  Only
     files with data may replace stored rows; empty files never clear them."""
-    with_lines = files.select("file_id", "path", "kind", "body", file_lines().alias("_lines"))
+    lines = F.when(F.col("kind") == "news", file_records()).otherwise(file_lines())
+    with_lines = files.select("file_id", "path", "kind", "body", lines.alias("_lines"))
     with_pos = with_lines.withColumn("_pos", _kind_header(F.col("kind"), F.col("_lines")))
     pos = F.col("_pos")
     data_lines = F.when(pos > 0, F.size(lines_after(F.col("_lines"), pos))).otherwise(0)
@@ -113,13 +134,14 @@ def csv_fields(line: Column) -> Column:
     return F.transform(raw, value)
 
 
-def parse_files(files: DataFrame, kind: str, required: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def parse_files(files: DataFrame, kind: str, required: Sequence[str], fields: Sequence[str], lines: Column | None = None) -> DataFrame:
     """Data lines of files of ``kind`` as rows of ``fields``, bound by header
     name; adds ``dir_ticker`` (path up to the first "/"), ``fetched_at`` and
     ``file_id``.  Quoted values are unquoted and doubled quotes undone; an
-    empty field is NULL; other text is kept exactly, spaces included."""
+    empty field is NULL; other text is kept exactly, spaces included.
+    ``lines`` gives a file's records if they are not simply its lines."""
     with_lines = files.where(F.col("kind") == kind).select(
-        "file_id", "fetched_at", ticker_of_path("path").alias("dir_ticker"), file_lines().alias("_lines")
+        "file_id", "fetched_at", ticker_of_path("path").alias("dir_ticker"), (file_lines() if lines is None else lines).alias("_lines")
     )
     lines = F.col("_lines")
     with_pos = with_lines.withColumn("_pos", header_position(lines, required)).where(F.col("_pos") > 0)
@@ -156,6 +178,14 @@ def parse_option_files(files: DataFrame) -> DataFrame:
     return parsed.select(*OPTION_FIELDS, "dir_ticker", "fetched_at", "file_id")
 
 
+def parse_news_files(files: DataFrame) -> DataFrame:
+    """Items of the news files: ticker, TITLE, PUBLICATION_DATE, URL, SUMMARY.
+    A quoted value can hold line breaks, so an item can span several lines."""
+    fields = ["TITLE", "PUBLICATION_DATE", "URL", "SUMMARY"]
+    parsed = parse_files(files, "news", ["TITLE"], fields, file_records())
+    return parsed.select(F.col("dir_ticker").alias("ticker"), *fields)
+
+
 def refreshed_option_dirs(files: DataFrame) -> DataFrame:
     """Directory tickers whose options file has a header, header-only files
     included: their stored contracts are replaced, even by nothing."""

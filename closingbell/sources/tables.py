@@ -45,5 +45,9 @@ def trades(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "trades")
 
 
+def download_folder(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "download_folder")
+
+
 def fetched_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fetched_files")

@@ -21,7 +21,7 @@ from closingbell import schemas
 from closingbell.operators import options as O
 from closingbell.operators import prices as P
 from closingbell.operators import trades as T
-from closingbell.plans import current_bars, daily
+from closingbell.plans import current_bars, daily, trade_versions
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 
@@ -50,35 +50,12 @@ def start_rating_stream(
     return _run(writer, available_now)
 
 
-TRADE_BUCKETS = 64
-
-
-def upsert_trade_versions(batch: DataFrame, table_path: str, buckets: int = TRADE_BUCKETS) -> None:
-    """Merge a batch of trade rows into the current-version table, keyed by
-    _id and partitioned into hash buckets of _id; only touched buckets are
-    rewritten.  The merge keeps the latest arrival per id (ties: smallest
-    other columns), so applying arrivals in any order, or twice, gives the
-    same table."""
-    spark = batch.sparkSession
-    bucket = F.pmod(F.xxhash64("_id"), F.lit(buckets)).cast("string")
-    fresh = batch.select(*schemas.TRADES.fieldNames()).withColumn("_bucket", bucket)
-    touched = fresh.select("_bucket").distinct()
-    stored = sinks.read_stored(spark, table_path, StructType(list(schemas.TRADES.fields)), key_col="_bucket")
-    stored = stored.withColumn("_bucket", bucket).join(touched, "_bucket", "left_semi")
-    merged = T.latest_trade_versions(stored.unionByName(fresh).drop("_bucket")).withColumn("_bucket", bucket)
-    # replace_keys writes the merge in full before the table is touched, so
-    # reading the buckets it replaces is safe.
-    sinks.replace_keys(merged, table_path, "_bucket", touched, unique=None)
-
-
-def read_trade_versions(spark: SparkSession, table_path: str) -> DataFrame:
-    return sinks.read_stored(spark, table_path, schemas.TRADES, key_col="_bucket")
-
-
 def start_trade_version_stream(
-    trades: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
+    trades: DataFrame, store: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    writer = trades.writeStream.foreachBatch(lambda df, _id: upsert_trade_versions(df, table_path)).option(
+    """Add arriving trades to the stored versions.  A batch only appends its
+    own rows; one that is repeated after a restart changes no current trade."""
+    writer = trades.writeStream.foreachBatch(lambda df, _id: trade_versions.append_versions(df, store)).option(
         "checkpointLocation", checkpoint
     )
     return _run(writer, available_now)

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["daily_bars", "option_listings", "companies", "ticker_list", "holdings", "trades", "fetched_files"]
+TABLES = ["daily_bars", "option_listings", "companies", "ticker_list", "holdings", "trades", "fetched_files", "download_folder"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,9 +5,9 @@ import os
 import pytest
 
 import oracle
-from closingbell.plans import current_bars, files, inventory, options, price_store, prices, trade_store, trades
+from closingbell.plans import current_bars, files, inventory, options, price_store, prices, trade_store, trade_versions, trades, valuation
 
-MODULES = [prices, inventory, options, trades, files, price_store, trade_store, current_bars]
+MODULES = [prices, inventory, options, trades, files, price_store, trade_store, current_bars, valuation, trade_versions]
 SLOW = {"daily_replay_snapshots", "snapshot_incremental_refresh", "bars_latest_fetch", "trade_rating_incremental",
         "option_contract_rerun", "sink_replace_ticker"}
 

@@ -4,7 +4,7 @@ import os
 from closingbell import schemas
 from closingbell.operators import prices as P
 from closingbell.operators import trades as T
-from closingbell.plans import daily
+from closingbell.plans import daily, trade_versions
 from closingbell.streaming import jobs
 
 T0 = dt.datetime(2017, 3, 6, 12, 0, 0)
@@ -35,7 +35,7 @@ def test_trade_versions_stream_keeps_latest_arrival(spark, scratch):
     table = os.path.join(scratch, "versions")
     query = jobs.start_trade_version_stream(source, table, os.path.join(scratch, "chk"), available_now=True)
     query.awaitTermination()
-    got = {r["_id"]: r["book_value"] for r in jobs.read_trade_versions(spark, table).collect()}
+    got = {r["_id"]: r["book_value"] for r in trade_versions.current_trades(spark, table).collect()}
     assert got == {a: "1.50", b: "2.00"}
     every = spark.createDataFrame([r for rows in batches for r in rows], schemas.TRADES)
     expected = {r["_id"]: r["book_value"] for r in T.latest_trade_versions(every).collect()}

@@ -1,10 +1,15 @@
+import datetime as dt
+import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from builders import LOADED, fixture_bars
 from closingbell import schemas
 from closingbell.functions.rating import FILLED_LABELS, OPEN_LABELS
 from closingbell.operators import trades as T
 from closingbell.plans import trade_store
+from closingbell.plans import trade_versions as V
 
 T1, T2, T3 = FILLED_LABELS
 N1, N2, N3 = OPEN_LABELS
@@ -127,3 +132,28 @@ def test_trades_are_not_shuffled_for_small_tables_and_hot_clients_split(spark):
     assert "hashpartitioning" not in plan()
     small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
     assert "skew=true" in plan(**{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}, **small)
+
+
+def test_stored_trades_resolve_versions_in_any_order(spark, scratch):
+    hour = lambda n: dt.datetime(2026, 7, 1, n)
+    row = lambda i, price, n: (i, "C1", "AAA", "buy", "true", price, None, "1", "2026-07-01", None, hour(n))
+    batches = [[row("a", "3", 3), row("b", "1", 1)], [row("a", "1", 1), row("b", "2", 2)], [row("a", "2", 2), row("c", "9", 0)]]
+    current = lambda: {r["_id"]: r.book_value for r in V.current_trades(spark, scratch).collect()}
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")}
+    assert current() == {}
+    want = [{"a": "3", "b": "1"}, {"a": "3", "b": "2"}, {"a": "3", "b": "2", "c": "9"}]
+    for rows, expected in zip(batches, want):
+        before = files()
+        V.append_versions(spark.createDataFrame(rows, schemas.TRADES), scratch)
+        assert current() == expected
+        # A batch adds files with its own rows and leaves the others alone.
+        added = files() - before
+        assert before <= files() and spark.read.parquet(*added).count() == len(rows)
+        V.compact(spark, scratch)
+        assert current() == expected
+    V.append_versions(spark.createDataFrame(batches[0], schemas.TRADES), scratch)
+    assert current() == want[-1]
+    # A compaction that stopped before it was recorded changes nothing.
+    now = V.generation(spark, scratch)
+    V.current_trades(spark, scratch).limit(1).withColumn("generation", F.lit(now + 1)).write.partitionBy("generation").mode("append").parquet(f"{scratch}/versions")
+    assert current() == want[-1]
