@@ -38,7 +38,8 @@ TOKENS = 64
 BRANCHES = 2
 DEPTH = 6
 #: Documents that are compared with each other at once, and their shingles.
-BLOCK = 1000
+#: Near copies stay together however often they branch, so nodes are compared as soon as tokens make that cheap.
+BLOCK = 4000
 BLOCK_SHINGLES = 8_000_000
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 

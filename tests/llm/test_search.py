@@ -117,7 +117,7 @@ def edited(words, n):
     return " ".join(out)
 
 
-@pytest.mark.parametrize("block", [1000, 7])
+@pytest.mark.parametrize("block", [4000, 7])
 def test_near_duplicates_are_those_of_comparing_all_pairs(documents, monkeypatch, block):
     # Small blocks make nodes branch and be compared in parts.
     monkeypatch.setattr("closingbell.llm.chosen_paths.BLOCK", block)
