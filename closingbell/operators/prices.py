@@ -209,9 +209,8 @@ def price_snapshots(dated: DataFrame, latest: int = 10, scope: Scope = ()) -> Da
 def consolidated_snapshots(bars: DataFrame, latest: int = 10, scope: Scope = ()) -> DataFrame:
     """Snapshots of the current bars: per (ticker, DATE) the latest load only,
     nulls in the bar values as "0", unreadable dates dropped."""
-    # Lines without a ticker belong to no snapshot; dropping them up front
-    # makes the period and latest branches share one shuffle of the lines.
-    current = latest_fetch_per_day(bars.where(F.col("ticker").isNotNull()), scope)
+    # Written once: the anchors are a job of their own, and the snapshots read the same bars.
+    current = per_key_table(latest_fetch_per_day(bars.where(F.col("ticker").isNotNull()), scope))
     return price_snapshots(dated_lines(current, scope), latest, scope)
 
 

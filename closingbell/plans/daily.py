@@ -33,6 +33,7 @@ from closingbell.operators import quality as Q
 from closingbell.operators import trades as T
 from closingbell.plans import options as option_jobs
 from closingbell.plans import views
+from closingbell.session import per_key_table
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 from closingbell.sources import folders
@@ -161,14 +162,14 @@ def daily_run(
     bars = inputs.bars
     listed = inputs.listed
     if ticker is None:
-        refreshed = I.tickers_with_prices(listed, bars)
+        refreshed = per_key_table(I.tickers_with_prices(listed, bars))
         sinks.replace_all(I.tickers_skipped(listed, bars), f"{store}/skipped")
     else:
         refreshed = spark.createDataFrame([(ticker,)], "ticker string").join(
             bars.select("ticker").distinct(), "ticker", "left_semi"
         )
-    # The refreshed set is a dimension-sized table; Spark broadcasts it when
-    # its measured size allows and sort-merges otherwise.
+    # The refreshed tickers are stored, so that each step reads them instead of
+    # deriving them anew, and Spark can split a ticker with very many lines.
     chosen = bars.join(refreshed, "ticker", "left_semi")
     report = consolidate_prices(chosen, store, refreshed)
     if update_inventory and update_options:

@@ -126,12 +126,13 @@ def test_plan_has_no_python_and_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in latest._jdf.queryExecution().executedPlan().toString()
 
 
-def test_consolidated_branches_share_one_shuffle_of_the_lines(spark):
+def test_lines_are_merged_once_for_all_snapshots(spark):
     snaps = P.consolidated_snapshots(fixture_bars(spark))
     snaps.collect()
     plan = snaps._jdf.queryExecution().executedPlan().toString()
-    # The latest-load pick is shuffled once; the second branch reuses it.
-    assert "ReusedExchange" in plan
+    # Anchors and snapshots read the merged bars; neither reads or merges the loaded lines again.
+    assert "LocalTableScan" not in plan and "Scan ExistingRDD" not in plan
+    assert "neg_fetched" not in plan and "FileScan parquet" in plan
 
 
 def test_spread_tables_keep_pushdown_and_pruning(spark, data_root):
