@@ -8,12 +8,18 @@ import os
 import random
 from collections import Counter
 
+import duckdb
 import pytest
 
 from closingbell import schemas
 from closingbell.operators.asof import in_ranges, last_known
+from closingbell.plans.downloads import daily_run_from_downloads, downloaded_inputs, json_rows
+from closingbell.plans.inventory import INVENTORY_CONSOLIDATION_SQL
 from closingbell.plans.inventory_ids import company_exports, inventory_row_ids_stable, number_exports
 from closingbell.plans.news import ingest_news, news_file_ingest
+from closingbell.plans.options import OPTION_CONTRACT_CONSOLIDATION_SQL
+from closingbell.plans.price_store import DAILY_RUN_SQL
+from closingbell.plans.trades import TRADE_RATING_CONSOLIDATION_SQL
 from closingbell.plans.valuation import value_holdings
 from closingbell.sinks import tables as sinks
 
@@ -138,3 +144,27 @@ def test_holdings_take_the_last_close_above_zero(spark):
         ("AAA", "31/12/2026", "1", None, None, None): 1,
         (None, "2026-12-31", "1", None, None, None): 1,
     }
+
+
+def test_json_lines_keep_bare_values_as_text(spark):
+    body = '{"client": "C1", "volume": 10.50, "acc_type": true}\nno object\n[1]\n\n{"client": "C2", "volume": null\n{"ticker": "AAA"}\r\n'
+    rows = json_rows(folder(spark, ("client_acc_detail-00-000.json", "clients", 0, body)), "clients", schemas.HOLDINGS).collect()
+    assert {(r.client, r.volume, r.acc_type, r.ticker) for r in rows} == {("C1", "10.50", "true", None), (None, None, None, "AAA")}
+
+
+def test_daily_run_over_a_download_folder_equals_the_jobs_over_its_tables(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    inputs = downloaded_inputs(spark.read.parquet(f"{data_dir}/download_folder.parquet"))
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    tables = {"daily_bars": inputs.bars, "ticker_list": inputs.listed, "companies": inputs.companies, "option_listings": inputs.listings, "trades": inputs.trades, "holdings": inputs.holdings}
+    for name, table in tables.items():
+        con.register(name, table.toArrow())
+    got = daily_run_from_downloads(spark, data_dir).toArrow()
+    con.register("got", got)
+    expected = {"price": DAILY_RUN_SQL, "inventory": INVENTORY_CONSOLIDATION_SQL, "option_contracts": OPTION_CONTRACT_CONSOLIDATION_SQL, "trade_ratings": TRADE_RATING_CONSOLIDATION_SQL}
+    for name, sql in expected.items():
+        want = con.sql(sql)
+        columns = ", ".join(want.columns)
+        rows = Counter(con.sql(f"SELECT {columns} FROM got WHERE collection = '{name}'").fetchall())
+        assert rows == Counter(want.fetchall()) and rows, name
