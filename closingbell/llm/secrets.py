@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +54,18 @@ def _joined(m: re.Match) -> bool:
     return mixed and entropy(value) >= 0.8 * math.log2(min(len(value), 64))
 
 
+def _overlaps(found: list[tuple[int, int, int, str]]) -> Callable[[int, int], bool]:
+    """A test whether a span overlaps one of those found, by binary search."""
+    spans = sorted((start, stop) for _, start, stop, _ in found)
+    starts, reach = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
+
+    def test(start: int, stop: int) -> bool:
+        before = bisect_left(starts, stop)
+        return before > 0 and reach[before - 1] > start
+
+    return test
+
+
 def find(text: str) -> list[tuple[int, int, int, str]]:
     """Kind, start, end and value of every finding; a candidate that
     overlaps a known format is left out, and so is a part of another one."""
@@ -59,9 +73,9 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
     found += [(1, *m.span(), m[0]) for m in ACCESS.finditer(text)]
     found += [(2, *m.span(), m[0]) for m in HEX.finditer(text)]
     for pattern, fits in ((JOINED, _joined), (CANDIDATE, _candidate)):
-        known = list(found)
+        known = _overlaps(found)
         for m in pattern.finditer(text):
-            if fits(m) and not any(m.start() < stop and start < m.end() for _, start, stop, _ in known):
+            if fits(m) and not known(*m.span()):
                 found.append((3, *m.span(), m[0]))
     return found
 
@@ -80,17 +94,20 @@ def _finding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in FINDINGS.split(", ")])
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str | None = None, repository: str | None = None, max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
     """Return ``doc_id, kind, start, stop, owners, repositories, live`` for
     every secret in the whole texts.
 
-    ``owner`` and ``repository`` are SQL expressions over the documents; a
+    ``owner`` and ``repository`` are SQL expressions over the documents, by
+    default the column ``source``, or ``doc_id`` in a table without one; a
     null counts as one more owner.  A value is ``live`` if at most
     ``max_owners`` owners and ``max_repositories`` repositories have it.
     Known formats are returned live or not, other candidates only if live.
     Positions are code points, the end exclusive.  Rows with one ``doc_id``
     count as one document; null and empty texts have no secrets.
     """
+    usual = "source" if "source" in docs.columns else "doc_id"
+    owner, repository = owner or usual, repository or usual
     named = docs.select("doc_id", F.expr(f"cast({owner} as string)").alias("owner"), F.expr(f"cast({repository} as string)").alias("repository"), "text")
     found = saved(named.mapInArrow(_finding_rows, FINDINGS), "secrets")
     pairs = found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
@@ -113,10 +130,11 @@ def spans_by_document(found: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns and
     all rows stay, and ``n_chars`` is brought up to date if it is there."""
-    found = sized(saved(spans_by_document(find_secrets(docs, **options)).withColumnRenamed("found", "_found"), "secrets"), "_found")
+    spans = "_" * max(map(len, docs.columns)) + "found"  # longer than any column of the documents
+    found = sized(saved(spans_by_document(find_secrets(docs, **options)).withColumnRenamed("found", spans), "secrets"), spans)
     # Spans come by start; one that begins within those before it only moves their end.
     cut = F.aggregate(
-        "_found",
+        spans,
         F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
         lambda done, x: F.struct(
             F.when(x.start < done.end, done.text).otherwise(F.concat(done.text, F.col("text").substr(done.end + 1, x.start - done.end), F.lit(mark))).alias("text"),
@@ -124,11 +142,11 @@ def redact(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
         ),
         lambda done: F.concat(done.text, F.col("text").substr(done.end + 1, F.length("text"))),
     )
-    text = F.when(F.col("_found").isNull(), F.col("text")).otherwise(cut)
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)
     out = docs.join(found, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
+        out = out.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
     return out.select(docs.columns)
 
 
