@@ -8,10 +8,11 @@ frequent shingles are extended, until the sets must share two frequent
 shingles of one hash group, and each such pair is a signature.
 
 Of the documents with one signature, the one with the fewest rare shingles is
-the most central.  Documents are first compared with the central one that most
-of their signatures name, then one document of each group with one of another,
-until no more groups join.  Only pairs that are still in different groups are
-then compared.  Every link is checked on whole sets.
+the most central and leads the others.  Documents are first compared with the
+leader that most of their signatures name, which unites groups of near copies.
+Then all documents with one leader are compared that are still in different
+groups, in blocks of bounded size: bitmaps rule out most of them, and every
+link is checked on whole sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm import vectors
+from closingbell.llm.blocks import compare, compare_with_leaders, deal, shingle_sets, whole_groups
 from closingbell.llm.components import connected_components
 from closingbell.llm.store import saved, sized
 
@@ -34,39 +36,34 @@ COUNTERS = 1 << 20
 _SLICE = 1 << 14
 #: Classes of set sizes between a size and the least that is similar to it.
 SIZE_CLASSES = 4
+#: Size of the bitmaps that rule out pairs.
+BITS = 1024
 #: Repeated signatures that may be broadcast.
 BROADCAST_SIGNATURES = 3_000_000
 
 
-def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text.  ASCII letters count
-    as lower case; a text with fewer words is one shingle."""
-    buf, bounds = vectors.utf8(batch.column("text"))
-    buf = vectors.LOWER[buf]
-    starts, ends, first = vectors.word_spans(buf, bounds)
-    hashes = vectors.word_hashes(buf, starts, ends)
-    grams = vectors.window_hashes(hashes, words)
-    for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
-        if 0 < high - low < words:
-            yield vectors.mix(vectors.window_hashes(hashes[low:high], high - low) + np.uint64(high - low))
-        else:
-            yield np.unique(grams[low : max(high - words + 1, low)])
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row for each set, with a bit for each hash class that it has."""
+    bits = np.zeros((len(sets), BITS), bool)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    bits[row, (np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(20)).astype(np.int64) % BITS] = True
+    return np.packbits(bits, axis=1)
 
 
 def _set_rows(words: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int32)
         none = [None] * (COUNTERS // _SLICE)
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
-        names = ["doc_id", "n_shingles", "digest", "slice", "counts"]
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.binary()]
+        names = ["doc_id", "n_shingles", "digest", "bits", "slice", "counts"]
         for batch in vectors.batches_of(batches):
             sets = list(shingle_sets(batch, words))
             counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
             digests = [hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets]
             blank = [None] * len(sets)
-            yield pa.record_batch([pa.array(x, k) for x, k in zip([batch.column("doc_id"), [len(x) for x in sets], digests, blank, blank], kinds)], names)
+            yield pa.record_batch([pa.array(x, k) for x, k in zip([batch.column("doc_id"), [len(x) for x in sets], digests, [x.tobytes() for x in bitmaps(sets)], blank, blank], kinds)], names)
         slices = [x.tobytes() for x in np.split(counts, len(none))]
-        yield pa.record_batch([pa.array(x, k) for x, k in zip([none, none, none, range(len(none)), slices], kinds)], names)
+        yield pa.record_batch([pa.array(x, k) for x, k in zip([none, none, none, none, range(len(none)), slices], kinds)], names)
 
     return rows
 
@@ -137,67 +134,39 @@ def _signature_rows(words: int, levels: np.ndarray, share: float):
             rare = np.array([np.count_nonzero(levels[(x & np.uint64(COUNTERS - 1)).astype(np.int64)] == 0) for x in sets], np.int64)
             found, sides = zip(*(signatures(x, levels, share) if len(x) else (x, np.zeros(0, np.int8)) for x in sets))
             ids = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(ids)), "signature": np.concatenate(found).view(np.int64), "side": np.concatenate(sides), "rare": rare[ids]})
+            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(ids)), "signature": np.concatenate(found).view(np.int64), "side": np.concatenate(sides), "rare": rare[ids], "size": np.array([len(x) for x in sets], np.int64)[ids]})
 
     return rows
 
 
-def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """A bit for each hash class of a set, 2 to 4 bits for each shingle."""
-    bits = np.zeros(max(64, 2 << len(tokens).bit_length()), bool)
-    bits[(tokens >> np.uint64(20)).astype(np.int64) % len(bits)] = True
-    return np.packbits(bits)
-
-
-def common_at_most(x: np.ndarray, y: np.ndarray, total: int) -> int:
-    """A bound on what two sets with ``total`` shingles in all have in common:
+def may_link(bits: np.ndarray, size: np.ndarray, some: np.ndarray, share: float) -> np.ndarray:
+    """Whether each set named in ``some`` can be similar to each other one:
     each bit that differs stands for a shingle that one side lacks."""
-    size = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(side.reshape(-1, size), axis=0) for side in (x, y))
-    return (total - int(np.bitwise_count(x ^ y).sum())) // 2
-
-
-def _side_rows(words: int, whole: bool):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in vectors.batches_of(batches):
-            sets = list(shingle_sets(batch, words))
-            data = [(x if whole else bitmap(x)).tobytes() for x in sets]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "size": pa.array([len(x) for x in sets], pa.int64()), "data": pa.array(data, pa.binary())})
+    differ = np.bitwise_count(bits[some][:, None] ^ bits).sum(axis=2, dtype=np.int32)
+    own = size[some][:, None]
+    return (differ * (1 + share) <= (own + size) * (1 - share) + 1e-6) & (np.minimum(own, size) >= share * np.maximum(own, size) - 1e-6)
 
-    return rows
 
+def _alike_rows(share: float):
+    """Documents that may have a link to another group in their block."""
 
-def _similar_rows(share: float, whole: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep, total = [], batch.column("n").to_numpy() + batch.column("m").to_numpy()
-            for n, x, y in zip(total.tolist(), batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(side.as_buffer(), np.uint64 if whole else np.uint8) for side in (x, y))
-                if whole:
-                    both = np.sort(np.concatenate([x, y]), kind="stable")
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                else:
-                    common = common_at_most(x, y, n)
-                keep.append(common >= share * (n - common) - 1e-9)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for table, bounds in whole_groups(batches, "block"):
+            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, BITS // 64)
+            size, groups, apart = (table.column(x).to_numpy() for x in ("size", "component", "apart"))
+            keep = np.zeros(len(bits), bool)
+            for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                others, step = np.flatnonzero(apart[low:high]), max(1, (1 << 18) // (high - low))
+                for at in range(0, len(others), step):
+                    some = others[at : at + step]
+                    alike = may_link(bits[low:high], size[low:high], some, share) & (groups[low + some][:, None] != groups[low:high])
+                    keep[low + some] |= alike.any(axis=1)
+                    keep[low:high] |= alike.any(axis=0)
+            yield from table.select(["block", "doc_id", "component", "apart"]).filter(pa.array(keep)).to_batches()
 
     return rows
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, words: int, share: float) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough.
-
-    Small bitmaps rule out most others before any set is moved.
-    """
-    for whole in (False, True):
-        pairs = saved(pairs, "jaccard")
-        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard")
-        sides = saved(docs.join(sized(ids), "doc_id").mapInArrow(_side_rows(words, whole), "doc_id long, size long, data binary"), "jaccard")
-        joined = pairs.join(sides.toDF("a", "n", "x"), "a").join(sides.toDF("b", "m", "y"), "b")
-        pairs = joined.mapInArrow(_similar_rows(share, whole), "a long, b long")
-    return saved(pairs, "jaccard")
-
-
 def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every document.
 
@@ -208,7 +177,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    first = saved(docs.mapInArrow(_set_rows(words), "doc_id long, n_shingles long, digest binary, slice int, counts binary"), "jaccard")
+    first = saved(docs.mapInArrow(_set_rows(words), "doc_id long, n_shingles long, digest binary, bits binary, slice int, counts binary"), "jaccard")
     sets = first.where("slice is null").select("doc_id", "n_shingles", "digest")
     counts = first.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_added, "slice int, counts binary")
     counts = sorted(counts.collect())  # COUNTERS numbers, whatever the input
@@ -216,41 +185,31 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
 
     equal = saved(sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last"), "jaccard")
     copies = saved(sets.join(sized(equal), "digest").where("doc_id > a").select("a", F.col("doc_id").alias("b")), "jaccard")
-    single = docs.join(sized(copies.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
-    marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long, side byte, rare long")
+    single = docs.where("doc_id is not null").join(sized(copies.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
+    marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long, side byte, rare long, size long")
     # The text with the fewest rare shingles is the closest to what a group of near copies has in common.
     central = F.col("rare") * (1 << 40) + F.xxhash64("doc_id").bitwiseAND((1 << 40) - 1)
-    shared = marks.groupBy("signature").agg(F.min_by("doc_id", central).alias("a"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("side").alias("least"), F.max("side").alias("most"))
-    shared = shared.where("low < high and (least = 2 or least < most)")
-    members = saved(marks.join(sized(saved(shared.select("signature", "a"), "jaccard"), limit=BROADCAST_SIGNATURES), "signature"), "jaccard")
-
-    sizes = sized(sets.select("doc_id", "n_shingles"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        """Pairs whose sizes allow the similarity."""
-        both = pairs.join(sizes.toDF("a", "n"), "a").join(sizes.toDF("b", "m"), "b")
-        return both.where(F.least("n", "m") >= share * F.greatest("n", "m") - 1e-9).select(pairs.columns)
-
-    stars = near(members.where("doc_id <> a").groupBy("a", F.col("doc_id").alias("b")).count())
-    best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
-    links = _verified(best, docs, words, share)
-    while True:
-        # Under each signature, compare one document of every group with one of the first group.
-        groups = saved(connected_components(links).toDF("doc_id", "component"), "jaccard")
-        named = members.drop("a").join(sized(groups), "doc_id", "left")
-        named = saved(named.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
-        heads = saved(named.groupBy("signature", "component").agg(F.min_by("doc_id", central).alias("b"), F.min(central).alias("central")), "jaccard")
-        firsts = heads.groupBy("signature").agg(F.min_by("b", "central").alias("a"), F.count("b").alias("n")).where("n > 1").select("signature", "a")
-        pairs = heads.join(sized(saved(firsts, "jaccard"), limit=BROADCAST_SIGNATURES), "signature").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        found = _verified(near(pairs.distinct()), docs, words, share)
-        if found.isEmpty():
-            break
-        links = links.union(found)
-    apart = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = saved(named.join(sized(saved(apart.select("signature"), "jaccard")), "signature"), "jaccard")
-    one, two = (rest.select("signature", F.col("doc_id").alias(x), F.col("component").alias(f"c{x}"), F.col("side").alias(f"s{x}")) for x in "ab")
-    pairs = near(one.join(two, "signature").where("ca < cb and (sa = 2 or sa <> sb)").select("a", "b").distinct())
-    links = links.union(_verified(pairs, docs, words, share)).union(copies)
+    shared = marks.groupBy("signature").agg(F.min_by("doc_id", central).alias("leader"), F.min_by("size", central).alias("leader_size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("side").alias("least"), F.max("side").alias("most"))
+    shared = saved(shared.where("low < high and (least = 2 or least < most)").select("signature", "leader", "leader_size"), "jaccard")
+    led = marks.select("signature", "doc_id", "size").join(sized(shared, limit=BROADCAST_SIGNATURES), "signature")
+    led = saved(led.groupBy("leader", "leader_size", "doc_id", "size").agg(F.count("signature").alias("shared")), "jaccard")
+
+    near = led.where("doc_id <> leader").where(F.least("size", "leader_size") >= share * F.greatest("size", "leader_size") - 1e-9)
+    stars = saved(near.groupBy("doc_id", "size").agg(F.max_by("leader", F.struct("shared", -F.col("leader"))).alias("leader")), "jaccard")
+    links = compare_with_leaders(docs, stars, words, share)
+
+    groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
+    rows = led.select(F.col("leader").alias("node"), "doc_id", "size").join(groups, "doc_id", "left")
+    rows = saved(rows.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
+    parts = rows.groupBy("node", "component").agg(F.count("doc_id").alias("n"), F.sum("size").alias("weight"))
+    nodes = parts.groupBy("node").agg(
+        F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
+        (F.sum("n") - F.max("n")).alias("n_apart"), (F.sum("weight") - F.max_by("weight", "n")).alias("apart_weight"),
+    ).where("n_apart > 0")
+    rows = rows.join(sized(saved(nodes, "jaccard")), "node").withColumn("apart", F.expr("component <> main"))
+    placed = deal(rows).join(first.where("slice is null").select("doc_id", F.col("n_shingles").alias("size"), "bits"), "doc_id")
+    alike = placed.select("block", "doc_id", "component", "apart", "size", "bits").repartition("block").sortWithinPartitions("block").mapInArrow(_alike_rows(share), "block long, doc_id long, component long, apart boolean")
+    links = links.union(compare(docs, saved(alike, "jaccard"), words, share)).union(copies)
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closingbell.llm.chosen_paths import common_shingles, near_duplicates, trees_for, whole_groups
+from closingbell.llm.blocks import common_shingles, whole_groups
+from closingbell.llm.chosen_paths import near_duplicates, trees_for
 from closingbell.llm.ranked_search import build_index, search
 from closingbell.llm.spelling_variants import spelling_variants, word_counts
 from closingbell.llm.store import saved
@@ -120,7 +121,7 @@ def edited(words, n):
 @pytest.mark.parametrize("block", [4000, 7])
 def test_near_duplicates_are_those_of_comparing_all_pairs(documents, monkeypatch, block):
     # Small blocks make nodes branch and be compared in parts.
-    monkeypatch.setattr("closingbell.llm.chosen_paths.BLOCK", block)
+    monkeypatch.setattr("closingbell.llm.blocks.BLOCK", block)
     passage = [f"license{i}" for i in range(40)]
     texts = [" ".join([f"a{RNG.randint(0, 10**6)}" for _ in range(30)] + passage) for _ in range(40)]
     base = [f"b{i}" for i in range(200)]
