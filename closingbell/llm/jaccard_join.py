@@ -36,18 +36,17 @@ COUNTERS = 1 << 20
 _SLICE = 1 << 14
 #: Classes of set sizes between a size and the least that is similar to it.
 SIZE_CLASSES = 4
-#: Size of the bitmaps that rule out pairs.
+#: Least size of the bitmaps that rule out pairs.
 BITS = 1024
 #: Repeated signatures that may be broadcast.
 BROADCAST_SIGNATURES = 3_000_000
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One row for each set, with a bit for each hash class that it has."""
-    bits = np.zeros((len(sets), BITS), bool)
-    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    bits[row, (np.concatenate([np.zeros(0, np.uint64), *sets]) >> np.uint64(20)).astype(np.int64) % BITS] = True
-    return np.packbits(bits, axis=1)
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each hash class of a set, 2 to 4 bits for each shingle of a large one."""
+    bits = np.zeros(max(BITS, 2 << len(tokens).bit_length()), bool)
+    bits[(tokens >> np.uint64(20)).astype(np.int64) % len(bits)] = True
+    return np.packbits(bits)
 
 
 def _set_rows(words: int):
@@ -61,7 +60,7 @@ def _set_rows(words: int):
             counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.int32)
             digests = [hashlib.md5(x.tobytes()).digest() if len(x) else None for x in sets]
             blank = [None] * len(sets)
-            yield pa.record_batch([pa.array(x, k) for x, k in zip([batch.column("doc_id"), [len(x) for x in sets], digests, [x.tobytes() for x in bitmaps(sets)], blank, blank], kinds)], names)
+            yield pa.record_batch([pa.array(x, k) for x, k in zip([batch.column("doc_id"), [len(x) for x in sets], digests, [bitmap(x).tobytes() for x in sets], blank, blank], kinds)], names)
         slices = [x.tobytes() for x in np.split(counts, len(none))]
         yield pa.record_batch([pa.array(x, k) for x, k in zip([none, none, none, none, range(len(none)), slices], kinds)], names)
 
@@ -139,12 +138,28 @@ def _signature_rows(words: int, levels: np.ndarray, share: float):
     return rows
 
 
-def may_link(bits: np.ndarray, size: np.ndarray, some: np.ndarray, share: float) -> np.ndarray:
+def _folded(bits: list[np.ndarray], width: int) -> np.ndarray:
+    return np.bitwise_or.reduce(np.stack(bits).reshape(len(bits), -1, width), axis=1).view(np.uint64)
+
+
+def may_link(bits: list[np.ndarray], size: np.ndarray, some: np.ndarray, share: float) -> np.ndarray:
     """Whether each set named in ``some`` can be similar to each other one:
     each bit that differs stands for a shingle that one side lacks."""
-    differ = np.bitwise_count(bits[some][:, None] ^ bits).sum(axis=2, dtype=np.int32)
-    own = size[some][:, None]
-    return (differ * (1 + share) <= (own + size) * (1 - share) + 1e-6) & (np.minimum(own, size) >= share * np.maximum(own, size) - 1e-6)
+    widths, out = np.array([len(x) for x in bits]), np.zeros((len(some), len(bits)), bool)
+    for width in np.unique(widths[some]).tolist():
+        rows = np.flatnonzero(widths[some] == width)
+        for other in (width // 2, width, 2 * width):  # similar sets differ by no more
+            columns = np.flatnonzero(widths == other)
+            if not len(columns):
+                continue
+            one, two = (_folded([bits[i] for i in x], min(width, other)) for x in (some[rows], columns))
+            step = max(1, (1 << 24) // two.nbytes)
+            for at in range(0, len(rows), step):
+                differ = np.bitwise_count(one[at : at + step, None] ^ two).sum(axis=2, dtype=np.int64)
+                x, y = size[some[rows[at : at + step]]][:, None], size[columns]
+                near = (differ * (1 + share) <= (x + y) * (1 - share) + 1e-6) & (np.minimum(x, y) >= share * np.maximum(x, y) - 1e-6)
+                out[np.ix_(rows[at : at + step], columns)] = near
+    return out
 
 
 def _alike_rows(share: float):
@@ -152,16 +167,16 @@ def _alike_rows(share: float):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "block"):
-            bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(-1, BITS // 64)
+            bits = [np.frombuffer(x, np.uint8) for x in table.column("bits").to_pylist()]
             size, groups, apart = (table.column(x).to_numpy() for x in ("size", "component", "apart"))
             keep = np.zeros(len(bits), bool)
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                others, step = np.flatnonzero(apart[low:high]), max(1, (1 << 18) // (high - low))
-                for at in range(0, len(others), step):
-                    some = others[at : at + step]
-                    alike = may_link(bits[low:high], size[low:high], some, share) & (groups[low + some][:, None] != groups[low:high])
-                    keep[low + some] |= alike.any(axis=1)
-                    keep[low:high] |= alike.any(axis=0)
+                some = np.flatnonzero(apart[low:high])
+                if high - low < 2 or not len(some):
+                    continue
+                alike = may_link(bits[low:high], size[low:high], some, share) & (groups[low + some][:, None] != groups[low:high])
+                keep[low + some] |= alike.any(axis=1)
+                keep[low:high] |= alike.any(axis=0)
             yield from table.select(["block", "doc_id", "component", "apart"]).filter(pa.array(keep)).to_batches()
 
     return rows

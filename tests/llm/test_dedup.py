@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 
 from closingbell.llm.components import connected_components
-from closingbell.llm.jaccard_join import COUNTERS, signatures, similar_documents
+from closingbell.llm.jaccard_join import COUNTERS, bitmap, may_link, signatures, similar_documents
 from closingbell.llm.substring_dedup import remove_repeated_words
 from closingbell.llm.suffix_dedup import remove_repeated_bytes
 
@@ -87,6 +87,19 @@ def test_similar_sets_share_a_signature():
         assert any((a, 2 if side == 2 else 1 - side) in second for a, side in first), (len(x), len(y))
 
 
+def test_bitmaps_rule_out_no_link():
+    rng = np.random.default_rng(4)
+    sets = []
+    for size in (1, 3, 4, 40, 1023, 1024, 1300, 9000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        sets += [base[: size - size // 4], base, np.concatenate([base[size // 8 :], rng.integers(0, 1 << 63, size // 8, dtype=np.uint64)])]
+    size = np.array([len(x) for x in sets])
+    common = np.array([[len(np.intersect1d(x, y)) for y in sets] for x in sets])
+    linked = common >= 0.75 * (size[:, None] + size - common)
+    may = may_link([bitmap(x) for x in sets], size, np.arange(len(sets)), 0.75)
+    assert not (linked & ~may).any() and may.sum() < 2 * linked.sum()
+
+
 def test_no_documents(documents):
     for operator in (remove_repeated_words, remove_repeated_bytes, similar_documents):
         assert operator(documents()).count() == 0
