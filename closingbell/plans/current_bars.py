@@ -68,16 +68,7 @@ def append_price_files(files: DataFrame, path: str) -> int:
     """Append the lines of downloaded price files to a bar-lines table (with
     their ``file_id``), skipping files already appended; returns the number
     of files appended.  Zero-byte and header-only files add nothing."""
-    spark = files.sparkSession
-    parsed = FL.parse_price_files(files)
-    if sinks.table_exists(spark, path):
-        seen = spark.read.parquet(path).select("file_id").distinct()
-        parsed = parsed.join(seen, "file_id", "left_anti")
-    parsed = parsed.checkpoint()
-    added = parsed.select("file_id").distinct().count()
-    if added:
-        sinks.append(parsed, path)
-    return added
+    return sinks.append_new(FL.parse_price_files(files), path, "file_id")
 
 
 BARS_LATEST_FETCH_SQL = f"WITH {CURRENT_BARS} SELECT * FROM current_bars"

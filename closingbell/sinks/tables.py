@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from closingbell.session import run_dir
+from closingbell.session import run_dir, shared_dir
 
 
 class DuplicateKeyError(ValueError):
@@ -82,6 +82,21 @@ def append(batch: DataFrame, path: str, key_col: str | None = None, key_expr: st
     _writer(batch, key_col, key_expr).mode("append").format(fmt).save(path)
 
 
+def append_new(batch: DataFrame, path: str, source: str) -> int:
+    """Append the rows of those sources (values of the column ``source``)
+    that the table holds no row of yet; returns how many sources are new.
+    Repeating the call adds nothing."""
+    spark = batch.sparkSession
+    shared_dir(spark)  # names the folder of checkpoints
+    if table_exists(spark, path):
+        batch = batch.join(spark.read.parquet(path).select(source).distinct(), source, "left_anti").select(batch.columns)
+    batch = batch.checkpoint()
+    added = batch.select(source).distinct().count()
+    if added:
+        append(batch, path)
+    return added
+
+
 def replace_all(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Fully replace a table; repeating the write leaves the same table."""
     batch.write.mode("overwrite").format(fmt).save(path)

@@ -7,6 +7,7 @@ import pytest
 
 from closingbell import schemas
 from closingbell.plans import current_bars
+from closingbell.plans import files as ingest
 from closingbell.sources import files as FL
 from closingbell.sources import tables
 
@@ -100,6 +101,19 @@ def test_price_files_appended_once(spark, scratch):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_files_are_stored_and_reported_once(spark, scratch):
+    assert [ingest.ingest_price_files(files(spark), scratch) for _ in range(2)] == [2, 0]
+    assert [ingest.ingest_option_files(files(spark), scratch) for _ in range(2)] == [1, 0]
+    read = lambda name: spark.read.parquet(f"{scratch}/{name}")
+    assert read("bar_lines").count() == 3 and read("option_lines").count() == 2
+    assert sorted((r.file_id, r.status) for r in read("skipped_files").collect()) == [(3, "empty"), (4, "header_only")]
+    assert {r.dir_ticker for r in read("refreshed_tickers").collect()} == {"AAA", "CCC"}
+
+
+def test_no_price_files_give_no_lines(spark, scratch):
+    assert ingest.ingest_price_files(files(spark).where("false"), scratch) == 0
+
+
 def test_wide_price_file_parses_next_to_a_normal_one(spark):
     # Made-up file whose named columns stand after 40 others.
     extra = ",".join(f"X{i}" for i in range(40))
