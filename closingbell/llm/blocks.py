@@ -158,7 +158,7 @@ def deal(rows: DataFrame) -> DataFrame:
     blocks = lambda n, size: F.ceil(F.greatest(F.col(n) / BLOCK, F.col(size) / BLOCK_SHINGLES, F.lit(1))).cast("int")
     return rows.withColumns({"g": blocks("n", "weight"), "h": blocks("n_apart", "apart_weight")}).withColumns({
         "i": F.expr("pmod(xxhash64(doc_id, 1), h)"), "j": F.expr("pmod(xxhash64(doc_id, 2), g)"),
-    }).select("doc_id", "component", "apart", F.explode(F.expr("""array_distinct(concat(
+    }).select("node", "doc_id", "component", "apart", F.explode(F.expr("""array_distinct(concat(
         transform(sequence(0, h - 1), x -> xxhash64(node, x, j)),
         if(apart, transform(sequence(0, g - 1), x -> xxhash64(node, i, x)), cast(array() as array<bigint>))))""")).alias("block"))
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closingbell.llm import vectors
-from closingbell.llm.blocks import compare, compare_with_leaders, deal, shingle_sets, whole_groups
+from closingbell.llm.blocks import common_shingles, compare, compare_with_leaders, deal, shingle_sets, whole_groups
 from closingbell.llm.components import connected_components
 from closingbell.llm.store import saved, sized
 
@@ -38,6 +38,8 @@ _SLICE = 1 << 14
 SIZE_CLASSES = 4
 #: Least size of the bitmaps that rule out pairs.
 BITS = 1024
+#: Leaders of a document that are named to its blocks, so that pairs are compared under one leader only.
+LEADERS = 64
 #: Repeated signatures that may be broadcast.
 BROADCAST_SIGNATURES = 3_000_000
 
@@ -162,19 +164,37 @@ def may_link(bits: list[np.ndarray], size: np.ndarray, some: np.ndarray, share:
     return out
 
 
+def met_before(some: np.ndarray, leaders: list[np.ndarray], node: int) -> np.ndarray:
+    """Whether each document named in ``some`` and each other one also have a
+    leader in common that comes before ``node``.
+
+    Each list holds the first leaders of a document in rising order.  A pair
+    is thus left to the first leader that both lists name, and pairs whose
+    lists have none in common stay where they are."""
+    return common_shingles(some, [x[: np.searchsorted(x, node)] for x in leaders]) > 0
+
+
 def _alike_rows(share: float):
-    """Documents that may have a link to another group in their block."""
+    """Documents that may have a link to another group in their block and
+    meet it under no earlier leader."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "block"):
             bits = [np.frombuffer(x, np.uint8) for x in table.column("bits").to_pylist()]
-            size, groups, apart = (table.column(x).to_numpy() for x in ("size", "component", "apart"))
+            size, groups, apart, node = (table.column(x).to_numpy() for x in ("size", "component", "apart", "node"))
+            lists = table.column("leaders").chunk(0)
+            leaders = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
             keep = np.zeros(len(bits), bool)
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 some = np.flatnonzero(apart[low:high])
                 if high - low < 2 or not len(some):
                     continue
                 alike = may_link(bits[low:high], size[low:high], some, share) & (groups[low + some][:, None] != groups[low:high])
+                rows, others = np.flatnonzero(alike.any(axis=1)), np.flatnonzero(alike.any(axis=0))
+                if len(rows):
+                    both = np.union1d(some[rows], others)
+                    before = met_before(np.searchsorted(both, some[rows]), [leaders[low + i] for i in both], node[low])
+                    alike[np.ix_(rows, both)] &= ~before
                 keep[low + some] |= alike.any(axis=1)
                 keep[low:high] |= alike.any(axis=0)
             yield from table.select(["block", "doc_id", "component", "apart"]).filter(pa.array(keep)).to_batches()
@@ -221,9 +241,11 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
         F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
         (F.sum("n") - F.max("n")).alias("n_apart"), (F.sum("weight") - F.max_by("weight", "n")).alias("apart_weight"),
     ).where("n_apart > 0")
-    rows = rows.join(sized(saved(nodes, "jaccard")), "node").withColumn("apart", F.expr("component <> main"))
-    placed = deal(rows).join(first.where("slice is null").select("doc_id", F.col("n_shingles").alias("size"), "bits"), "doc_id")
-    alike = placed.select("block", "doc_id", "component", "apart", "size", "bits").repartition("block").sortWithinPartitions("block").mapInArrow(_alike_rows(share), "block long, doc_id long, component long, apart boolean")
+    rows = saved(rows.join(sized(saved(nodes, "jaccard")), "node").withColumn("apart", F.expr("component <> main")), "jaccard")
+    known = rows.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("node")), 1, LEADERS).alias("leaders"))
+    known = saved(known.join(first.where("slice is null").select("doc_id", F.col("n_shingles").alias("size"), "bits"), "doc_id"), "jaccard")
+    placed = deal(rows).join(known, "doc_id")
+    alike = placed.select("block", "node", "doc_id", "component", "apart", "size", "bits", "leaders").repartition("block").sortWithinPartitions("block").mapInArrow(_alike_rows(share), "block long, doc_id long, component long, apart boolean")
     links = links.union(compare(docs, saved(alike, "jaccard"), words, share)).union(copies)
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 
 from closingbell.llm.components import connected_components
-from closingbell.llm.jaccard_join import COUNTERS, bitmap, may_link, signatures, similar_documents
+from closingbell.llm.jaccard_join import COUNTERS, bitmap, may_link, met_before, signatures, similar_documents
 from closingbell.llm.substring_dedup import remove_repeated_words
 from closingbell.llm.suffix_dedup import remove_repeated_bytes
 
@@ -100,6 +100,21 @@ def test_bitmaps_rule_out_no_link():
     assert not (linked & ~may).any() and may.sum() < 2 * linked.sum()
 
 
+def test_pairs_meet_under_one_leader():
+    rng = np.random.default_rng(5)
+    whole = [np.unique(rng.integers(0, 12, rng.integers(1, 9))) for _ in range(40)]
+    named = [x[:3] for x in whole]  # lists may be cut
+    met = np.zeros((40, 40), int)
+    for node in range(12):
+        there = np.array([node in x for x in whole])
+        met += (there[:, None] & there) & ~met_before(np.arange(40), named, node)
+    for i, j in combinations(range(40), 2):
+        shared = set(whole[i].tolist()) & set(whole[j].tolist())
+        assert bool(met[i, j]) == bool(shared)
+        if set(named[i].tolist()) & set(named[j].tolist()):
+            assert met[i, j] == 1
+
+
 def test_no_documents(documents):
     for operator in (remove_repeated_words, remove_repeated_bytes, similar_documents):
         assert operator(documents()).count() == 0
