@@ -39,7 +39,7 @@ SIZE_CLASSES = 4
 #: Least size of the bitmaps that rule out pairs.
 BITS = 1024
 #: Leaders of a document that are named to its blocks, so that pairs are compared under one leader only.
-LEADERS = 64
+LEADERS = 16
 #: Repeated signatures that may be broadcast.
 BROADCAST_SIGNATURES = 3_000_000
 
@@ -164,14 +164,14 @@ def may_link(bits: list[np.ndarray], size: np.ndarray, some: np.ndarray, share:
     return out
 
 
-def met_before(some: np.ndarray, leaders: list[np.ndarray], node: int) -> np.ndarray:
-    """Whether each document named in ``some`` and each other one also have a
-    leader in common that comes before ``node``.
+def met_before(some: np.ndarray, earlier: list[np.ndarray]) -> np.ndarray:
+    """Whether each document named in ``some`` and each other one have an
+    earlier leader in common.
 
-    Each list holds the first leaders of a document in rising order.  A pair
-    is thus left to the first leader that both lists name, and pairs whose
-    lists have none in common stay where they are."""
-    return common_shingles(some, [x[: np.searchsorted(x, node)] for x in leaders]) > 0
+    Each list holds the first leaders of a document, up to the present one.
+    A pair is thus left to the first leader that both lists name, and pairs
+    whose lists have none in common stay where they are."""
+    return common_shingles(some, earlier) > 0
 
 
 def _alike_rows(share: float):
@@ -181,9 +181,10 @@ def _alike_rows(share: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "block"):
             bits = [np.frombuffer(x, np.uint8) for x in table.column("bits").to_pylist()]
-            size, groups, apart, node = (table.column(x).to_numpy() for x in ("size", "component", "apart", "node"))
-            lists = table.column("leaders").chunk(0)
-            leaders = np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1])
+            size, groups, apart = (table.column(x).to_numpy() for x in ("size", "component", "apart"))
+            lists = table.column("earlier").chunk(0)
+            starts = lists.offsets.to_numpy()
+            earlier = np.split(lists.flatten().to_numpy(), starts[1:-1] - starts[0])
             keep = np.zeros(len(bits), bool)
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 some = np.flatnonzero(apart[low:high])
@@ -193,7 +194,7 @@ def _alike_rows(share: float):
                 rows, others = np.flatnonzero(alike.any(axis=1)), np.flatnonzero(alike.any(axis=0))
                 if len(rows):
                     both = np.union1d(some[rows], others)
-                    before = met_before(np.searchsorted(both, some[rows]), [leaders[low + i] for i in both], node[low])
+                    before = met_before(np.searchsorted(both, some[rows]), [earlier[low + i] for i in both])
                     alike[np.ix_(rows, both)] &= ~before
                 keep[low + some] |= alike.any(axis=1)
                 keep[low:high] |= alike.any(axis=0)
@@ -202,6 +203,17 @@ def _alike_rows(share: float):
     return rows
 
 
+def _open_to_links(rows: DataFrame, share: float) -> DataFrame:
+    """Leave out documents that no one of another group under their leader
+    is close enough to in size."""
+    # Sizes of similar sets are in the same class or in neighbouring ones.
+    rows = rows.withColumn("class", F.floor(F.log("size") / (-math.log(share) * (1 + 1e-6))))
+    spans = rows.groupBy("node", "class").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    spans = spans.select("node", F.explode(F.expr("sequence(class - 1, class + 1)")).alias("class"), "low", "high")
+    spans = saved(spans.groupBy("node", "class").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("node", "class"), "jaccard")
+    return rows.join(sized(spans), ["node", "class"], "left_semi").drop("class")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id`` for every document.
 
@@ -223,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     single = docs.where("doc_id is not null").join(sized(copies.select(F.col("b").alias("doc_id"))), "doc_id", "left_anti")
     marks = single.mapInArrow(_signature_rows(words, levels, share), "doc_id long, signature long, side byte, rare long, size long")
     # The text with the fewest rare shingles is the closest to what a group of near copies has in common.
-    central = F.col("rare") * (1 << 40) + F.xxhash64("doc_id").bitwiseAND((1 << 40) - 1)
+    central = F.col("rare") * (1 << 40) + F.col("doc_id").bitwiseAND((1 << 40) - 1)
     shared = marks.groupBy("signature").agg(F.min_by("doc_id", central).alias("leader"), F.min_by("size", central).alias("leader_size"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("side").alias("least"), F.max("side").alias("most"))
     shared = saved(shared.where("low < high and (least = 2 or least < most)").select("signature", "leader", "leader_size"), "jaccard")
     led = marks.select("signature", "doc_id", "size").join(sized(shared, limit=BROADCAST_SIGNATURES), "signature")
@@ -236,6 +248,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     rows = led.select(F.col("leader").alias("node"), "doc_id", "size").join(groups, "doc_id", "left")
     rows = saved(rows.withColumn("component", F.coalesce("component", "doc_id")), "jaccard")
+    rows = saved(_open_to_links(rows, share), "jaccard")
     parts = rows.groupBy("node", "component").agg(F.count("doc_id").alias("n"), F.sum("size").alias("weight"))
     nodes = parts.groupBy("node").agg(
         F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), F.sum("weight").alias("weight"),
@@ -245,7 +258,7 @@ def similar_documents(docs: DataFrame, words: int = 5, share: float = 0.75) -> D
     known = rows.groupBy("doc_id").agg(F.slice(F.array_sort(F.collect_set("node")), 1, LEADERS).alias("leaders"))
     known = saved(known.join(first.where("slice is null").select("doc_id", F.col("n_shingles").alias("size"), "bits"), "doc_id"), "jaccard")
     placed = deal(rows).join(known, "doc_id")
-    alike = placed.select("block", "node", "doc_id", "component", "apart", "size", "bits", "leaders").repartition("block").sortWithinPartitions("block").mapInArrow(_alike_rows(share), "block long, doc_id long, component long, apart boolean")
+    alike = placed.select("block", "doc_id", "component", "apart", "size", "bits", F.expr("filter(leaders, x -> x < node)").alias("earlier")).repartition("block").sortWithinPartitions("block").mapInArrow(_alike_rows(share), "block long, doc_id long, component long, apart boolean")
     links = links.union(compare(docs, saved(alike, "jaccard"), words, share)).union(copies)
     groups = sized(saved(connected_components(links).toDF("doc_id", "component"), "jaccard"))
     return sets.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

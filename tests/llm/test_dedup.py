@@ -107,7 +107,7 @@ def test_pairs_meet_under_one_leader():
     met = np.zeros((40, 40), int)
     for node in range(12):
         there = np.array([node in x for x in whole])
-        met += (there[:, None] & there) & ~met_before(np.arange(40), named, node)
+        met += (there[:, None] & there) & ~met_before(np.arange(40), [x[x < node] for x in named])
     for i, j in combinations(range(40), 2):
         shared = set(whole[i].tolist()) & set(whole[j].tolist())
         assert bool(met[i, j]) == bool(shared)
