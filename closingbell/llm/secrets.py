@@ -94,7 +94,7 @@ def _finding_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], [x.split()[0] for x in FINDINGS.split(", ")])
 
 
-def find_secrets(docs: DataFrame, owner: str | None = None, repository: str | None = None, max_owners: int = 2, max_repositories: int = 10) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str | None = None, repository: str | None = None, max_owners: int = 2, max_repositories: int = 10, key: str = "doc_id") -> DataFrame:
     """Return ``doc_id, kind, start, stop, owners, repositories, live`` for
     every secret in the whole texts.
 
@@ -104,11 +104,12 @@ def find_secrets(docs: DataFrame, owner: str | None = None, repository: str | No
     ``max_owners`` owners and ``max_repositories`` repositories have it.
     Known formats are returned live or not, other candidates only if live.
     Positions are code points, the end exclusive.  Rows with one ``doc_id``
-    count as one document; null and empty texts have no secrets.
+    count as one document; null and empty texts have no secrets.  ``key`` is
+    an expression whose value is returned as ``doc_id`` instead.
     """
     usual = "source" if "source" in docs.columns else "doc_id"
     owner, repository = owner or usual, repository or usual
-    named = docs.select("doc_id", F.expr(f"cast({owner} as string)").alias("owner"), F.expr(f"cast({repository} as string)").alias("repository"), "text")
+    named = docs.select(F.expr(key).alias("doc_id"), F.expr(f"cast({owner} as string)").alias("owner"), F.expr(f"cast({repository} as string)").alias("repository"), "text")
     found = saved(named.mapInArrow(_finding_rows, FINDINGS), "secrets")
     pairs = found.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
     distinct = lambda name: pairs.groupBy("value", name).agg(F.lit(1).alias("one")).groupBy("value").agg(F.count("*").alias(f"n_{name}"))
@@ -129,9 +130,14 @@ def spans_by_document(found: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
     """The documents with every secret replaced by ``mark``; all columns and
-    all rows stay, and ``n_chars`` is brought up to date if it is there."""
-    spans = "_" * max(map(len, docs.columns)) + "found"  # longer than any column of the documents
-    found = sized(saved(spans_by_document(find_secrets(docs, **options)).withColumnRenamed("found", spans), "secrets"), spans)
+    all rows stay, and ``n_chars`` is brought up to date if it is there.
+
+    Secrets belong to texts, told apart by a 64-bit hash, so rows without an
+    id and rows that share one are each redacted by what they hold."""
+    free = "_" * max(map(len, docs.columns))  # makes a name longer than any column of the documents
+    digest, spans = f"{free}digest", f"{free}found"
+    found = spans_by_document(find_secrets(docs, key="xxhash64(text)", **options)).toDF(digest, spans)
+    found = sized(saved(found, "secrets"), spans)
     # Spans come by start; one that begins within those before it only moves their end.
     cut = F.aggregate(
         spans,
@@ -143,7 +149,7 @@ def redact(docs: DataFrame, mark: str = "[secret]", **options) -> DataFrame:
         lambda done: F.concat(done.text, F.col("text").substr(done.end + 1, F.length("text"))),
     )
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)
-    out = docs.join(found, "doc_id", "left").withColumn("text", text)
+    out = docs.join(found, F.xxhash64("text") == F.col(digest), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
