@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that
 the stage before it kept.  All but the last return the columns of
 ``documents``; every result is written to the shared folder and read back.
+
+Documents are told apart by ``doc_id``: rows that share one stay or go
+together, and rows without one are never dropped.  Secrets are redacted in
+each row by its own text.
 """
 
 from __future__ import annotations
