@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closingbell.llm import vectors
-from closingbell.llm.store import saved
+from closingbell.llm.store import LARGE_ROWS, saved
 
 #: Bytes of text in a segment, at least; a task's last one may have fewer.
 SEGMENT = 8 << 20
@@ -89,7 +89,8 @@ def _segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The segments of an index over the whole texts; store it to search it.
+    """The segments of an index over the whole texts; store it to search it,
+    with ``LARGE_ROWS``, so that a task reads few segments at once.
 
     A term is a run of characters other than ASCII punctuation, spaces and
     controls, with A-Z in lower case.  Null and empty texts have none.  Each
@@ -255,4 +256,4 @@ def search(index: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that fit each benchmark item best."""
     docs, items = (spark.read.parquet(f"{data_dir}/{x}.parquet") for x in ("documents", "benchmark"))
-    return search(saved(build_index(docs), "search"), items)
+    return search(saved(build_index(docs), "search", **LARGE_ROWS), items)

@@ -8,11 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from closingbell.llm.blocks import common_shingles, whole_groups
 from closingbell.llm.chosen_paths import near_duplicates, trees_for
-from closingbell.llm.ranked_search import build_index, search
+from closingbell.llm.ranked_search import benchmark_neighbours, build_index, search
 from closingbell.llm.spelling_variants import spelling_variants, word_counts
 from closingbell.llm.store import saved
 
@@ -60,6 +61,22 @@ def test_search_without_documents_or_items_finds_nothing(spark, documents):
     assert search(saved(build_index(documents("river")), "test"), items.limit(0)).count() == 0
 
 
+def test_stored_segments_are_read_one_by_one(spark, documents, scratch, monkeypatch):
+    documents(*[prose(20) for _ in range(40)]).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "river")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    stored = []
+
+    def one_file(df, job, **options):
+        stored.append(saved(df.coalesce(1), job, **options))
+        return stored[-1]
+
+    monkeypatch.setattr("closingbell.llm.ranked_search.saved", one_file)
+    benchmark_neighbours(spark, scratch)
+    (path,) = stored[0].inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file://"))
+    assert file.num_row_groups == file.metadata.num_rows > 1
+
+
 def test_words_are_runs_of_latin_letters(documents):
     counted = word_counts(documents("Éclairs éclairs ÉCLAIRS", "straßen2straßen", None, "", "short"))
     # Only A-Z become lower case: É stays.
