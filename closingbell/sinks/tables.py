@@ -1,26 +1,31 @@
 """Stored tables as distributed writes.
 
 Tables are folders of Parquet (or JSON) files.  Keyed tables are partitioned
-on a key folder column (``ticker_key`` for prices, ``dir_ticker`` for option
-contracts) while the row keeps its own ``ticker``, so text such as
+by the hash of a key column (``ticker_key`` for prices, ``dir_ticker`` for
+option contracts) into a fixed number of folders, so the number of files does
+not grow with the number of keys.  The key is stored as it is: text such as
 ``BRK B``, ``^GS+P`` or ``0700`` survives partitioning unchanged.
 
 Replacing by key uses dynamic partition overwrite: Spark stages the new files
-and swaps in only the partitions present in the batch when the job commits,
-so a stopped job leaves the previous partitions in place and a rerun of the
-same batch gives the same table.  Keys refreshed with an empty batch have no
-partition to swap in; their folders are removed after the commit.
+and swaps in only the partitions that hold a refreshed key when the job
+commits, so a stopped job leaves the previous partitions in place and a rerun
+of the same batch gives the same table.  The other keys of those partitions
+are written again with the batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from closingbell.session import run_dir, shared_dir
+from closingbell.session import per_key_table, run_dir, shared_dir
+
+#: Folders of a keyed table, and the column that names them.
+PARTS = 64
+PART = "key_part"
 
 
 class DuplicateKeyError(ValueError):
@@ -38,14 +43,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def partition_folder(spark: SparkSession, path: str, key_col: str, value: str | None) -> str:
-    """The folder Spark uses for one partition value (its own escaping)."""
-    if value is None:
-        escaped = "__HIVE_DEFAULT_PARTITION__"
-    else:
-        utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        escaped = utils.escapePathName(value)
-    return f"{path.rstrip('/')}/{key_col}={escaped}"
+def _part(key: str) -> Column:
+    """The partition of a key; null has one too."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(PARTS)).cast("int")
 
 
 def read_stored(
@@ -57,12 +57,12 @@ def read_stored(
     keep: str | None = None,
 ) -> DataFrame:
     """Read a stored table with its declared schema; an absent table reads
-    as empty.  The key folder column (``key_col``, or ``keep`` to keep it)
-    is typed as text; ``key_col`` is dropped after the read."""
-    folder_col = keep or key_col
+    as empty.  The key column (``key_col``, or ``keep`` to keep it) is
+    typed as text; ``key_col`` is dropped after the read."""
+    stored_key = keep or key_col
     full = schema
-    if folder_col and folder_col not in schema.fieldNames():
-        full = StructType(list(schema.fields) + [StructField(folder_col, StringType(), True)])
+    if stored_key and stored_key not in schema.fieldNames():
+        full = StructType(list(schema.fields) + [StructField(stored_key, StringType(), True)])
     if not table_exists(spark, path):
         return spark.createDataFrame([], full if keep else schema)
     df = spark.read.schema(full).format(fmt).option("basePath", path).load(path)
@@ -105,10 +105,10 @@ def replace_all(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
 def _writer(batch: DataFrame, key_col: str | None, key_expr: str | None):
     if key_col is None:
         return batch.write
-    keyed = batch.withColumn(key_col, F.col(key_expr or key_col))
-    # Rebalance clusters each key's rows into few files, and lets AQE split
-    # a key that holds a large share of the batch over several tasks.
-    return keyed.hint("rebalance", key_col).write.partitionBy(key_col)
+    keyed = batch.withColumn(key_col, F.col(key_expr or key_col)).withColumn(PART, _part(key_col))
+    # Rebalance clusters each partition's rows into few files, and lets AQE
+    # split one that holds a large share of the batch over several tasks.
+    return keyed.hint("rebalance", PART).write.partitionBy(PART)
 
 
 def replace_keys(
@@ -128,39 +128,50 @@ def replace_keys(
     missed.  Returns the keys that were cleared.
 
     The batch is computed once, into a staging folder below the shared
-    folder, already laid out by key.  The uniqueness check and the set of
-    written keys then read only the staged ``unique`` column and folder
-    names, and the swap into the table copies staged files without a
-    shuffle.  Because the batch is fully written before the table is
-    touched, a batch may be built from the very table it replaces, and a
-    failure while building it leaves the table as it was.
+    folder, already laid out by partition.  The uniqueness check and the set
+    of written keys then read only their columns of it, and the swap into
+    the table copies staged files, and the kept rows of the partitions
+    concerned, without a shuffle.  Because the batch is fully written before
+    the table is touched, a batch may be built from the very table it
+    replaces, and a failure while building it leaves the table as it was.
     """
     spark = batch.sparkSession
     staged_path = run_dir(spark, "staging")
     _writer(batch, key_col, key_expr).mode("errorifexists").format(fmt).save(staged_path)
     try:
-        staged = read_stored(spark, staged_path, batch.schema, key_col=None, fmt=fmt, keep=key_col)
+        columns = [f for f in batch.schema if f.name != key_col]
+        layout = StructType([*columns, StructField(key_col, StringType()), StructField(PART, IntegerType())])
+        staged = read_stored(spark, staged_path, layout, fmt=fmt)
         if unique:
             check_unique(staged.select(unique), unique)
+        if not isinstance(refreshed, DataFrame):
+            refreshed = spark.createDataFrame([(k,) for k in refreshed], "key string")
+        written = staged.select(F.col(key_col).alias("_key")).distinct().withColumn("_written", F.lit(True))
+        refreshed = refreshed.toDF("_key").distinct().withColumn("_written", F.lit(False))
+        keys = per_key_table(written.unionByName(refreshed).groupBy("_key").agg(F.max("_written").alias("_written")))
+        emptied = [r[0] for r in keys.where(~F.col("_written")).select("_key").collect()]
+        bare = set()
+        if table_exists(spark, path):
+            parts = dict(keys.groupBy(_part("_key")).agg(F.max("_written")).collect())  # PARTS rows at most
+            stored = read_stored(spark, path, layout, fmt=fmt).where(F.col(PART).isin(list(parts)))
+            kept = stored.join(keys, F.col(key_col).eqNullSafe(F.col("_key")), "left_anti")
+            unwritten = F.col(PART).isin([part for part, has_rows in parts.items() if not has_rows])
+            before, after = ({r[0] for r in x.where(unwritten).select(PART).distinct().collect()} for x in (stored, kept))
+            bare = before - after
+            staged = staged.unionByName(kept)
         (
-            staged.write.partitionBy(key_col)
+            staged.write.partitionBy(PART)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .format(fmt)
             .save(path)
         )
-        if not isinstance(refreshed, DataFrame):
-            refreshed = spark.createDataFrame([(k,) for k in refreshed], "key string")
-        refreshed = refreshed.toDF("_key")
-        written = staged.select(F.col(key_col).alias("_key")).distinct()
-        # Only the names of emptied keys reach the driver, to remove folders.
-        refreshed, written = refreshed.distinct().alias("r"), written.alias("w")
-        same = F.col("r._key").eqNullSafe(F.col("w._key"))
-        emptied = [r[0] for r in refreshed.join(written, same, "left_anti").collect()]
+        # A partition left without rows is not in the batch: it is overwritten by itself.
+        for part in bare:
+            nothing = spark.createDataFrame([], StructType(layout.fields[:-1]))
+            nothing.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{PART}={part}")
     finally:
         _remove(spark, staged_path)
-    for key in emptied:
-        delete_key(spark, path, key_col, key)
     return emptied
 
 
@@ -171,9 +182,15 @@ def _remove(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def delete_key(spark: SparkSession, path: str, key_col: str, key: str | None) -> bool:
-    """Remove every stored row of one key by dropping its partition folder."""
-    fs, hpath = _fs(spark, partition_folder(spark, path, key_col, key))
-    if fs.exists(hpath):
-        return fs.delete(hpath, True)
-    return False
+def delete_key(spark: SparkSession, path: str, key_col: str, key: str | None, fmt: str = "parquet") -> bool:
+    """Remove every stored row of one key; returns whether there were any.
+    Only the partition that holds the key is written again."""
+    part = spark.range(1).select(F.lit(key).cast("string").alias("_key")).select(_part("_key")).first()[0]
+    folder = f"{path.rstrip('/')}/{PART}={part}"
+    if not table_exists(spark, folder):
+        return False
+    stored = spark.read.format(fmt).load(folder)
+    if stored.where(F.col(key_col).eqNullSafe(F.lit(key))).isEmpty():
+        return False
+    replace_keys(stored.limit(0), path, key_col, [key], unique=None, fmt=fmt)
+    return True

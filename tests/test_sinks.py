@@ -77,3 +77,27 @@ def test_replace_keys_keeps_rows_under_a_null_key(spark, scratch):
     batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
     sinks.replace_keys(batch, f"{scratch}/keyed", "key", batch.select("k"), key_expr="k", unique=None)
     assert sorted(r.v for r in spark.read.parquet(f"{scratch}/keyed").collect()) == [1, 2]
+
+
+def test_folders_do_not_grow_with_the_keys(spark, scratch):
+    path = f"{scratch}/keyed"
+    batch = spark.range(1000).selectExpr("concat('T', id) k", "id v")
+    sinks.replace_keys(batch, path, "key", batch.select("k"), key_expr="k", unique="v")
+    assert len([x for x in os.listdir(path) if "=" in x]) <= 64
+    # One key replaced, one cleared, one deleted; all others stay.
+    one = spark.createDataFrame([("T1", -1)], "k string, v long")
+    assert sinks.replace_keys(one, path, "key", ["T1", "T2"], key_expr="k", unique="v") == ["T2"]
+    assert sinks.delete_key(spark, path, "key", "T3")
+    assert not sinks.delete_key(spark, path, "key", "T3")
+    got = {r.k: r.v for r in sinks.read_stored(spark, path, batch.schema, key_col="key").collect()}
+    assert got == {f"T{i}": i for i in range(1000) if i not in (1, 2, 3)} | {"T1": -1}
+
+
+def test_clearing_the_last_key_leaves_an_empty_table(spark, scratch):
+    path = f"{scratch}/keyed"
+    batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    sinks.replace_keys(batch, path, "key", batch.select("k"), key_expr="k", unique=None)
+    assert sinks.delete_key(spark, path, "key", None)
+    assert [r.v for r in sinks.read_stored(spark, path, batch.schema, key_col="key").collect()] == [1]
+    assert sinks.replace_keys(batch.limit(0), path, "key", ["a"], key_expr="k", unique=None) == ["a"]
+    assert sinks.read_stored(spark, path, batch.schema, key_col="key").count() == 0
