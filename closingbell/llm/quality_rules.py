@@ -1,10 +1,11 @@
 """Rules and a likelihood ratio that decide which documents are worth keeping.
 
 Short and repetitive texts fail at once.  The others are compared with a
-trusted part of the corpus: character n-grams at the ends of words are hashed
+trusted part of the corpus: words and pairs of neighbouring words are hashed
 into a fixed number of classes, whose frequencies in trusted texts and in all
 texts are two multinomial models.  A text is kept if the mean logarithm of
-their ratio over its words reaches a threshold, so length does not matter.
+their ratio over its words and pairs reaches a threshold, so length does not
+matter.
 Everything is a DataFrame expression.
 """
 
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 from closingbell.llm.store import saved, sized
 
 CLASSES = 1 << 15
-ENDING = 3  # characters
 WINDOW = 8  # words
-#: A text whose words are this much likelier in the whole corpus than in its
+#: A text whose words and pairs are this much likelier in the whole corpus than in its
 #: trusted part is rejected.
 THRESHOLD = -0.5
 
@@ -29,15 +29,18 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def _classes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.pmod(F.hash(F.substring(w, -ENDING, ENDING)), F.lit(CLASSES)))
+def _classes(words: str) -> Column:
+    """The classes of all words in an array column, then of all pairs."""
+    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda w, i: F.hash(F.get(words, i), w))
+    return F.transform(F.concat(F.transform(words, lambda w: F.hash(w)), pairs), lambda h: F.pmod(h, F.lit(CLASSES)))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each class of word endings, the logarithm of how much likelier it
+    """For each class of words and pairs, the logarithm of how much likelier it
     is in trusted documents (``doc_id``) than in all; counts start at 1."""
     marked = docs.select("doc_id", "text").join(sized(saved(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "rules")), "doc_id", "left")
-    classes = marked.select("trusted", F.explode(_classes(_words(F.col("text")))).alias("class"))
+    words = marked.select("trusted", _words(F.col("text")).alias("words"))
+    classes = words.select("trusted", F.explode(_classes("words")).alias("class"))
     rows = classes.groupBy("class").agg(F.count("trusted"), F.count("*")).collect()  # CLASSES rows at most
     good, every = [1] * CLASSES, [1] * CLASSES
     for number, n_good, n_every in rows:
@@ -75,14 +78,14 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
     split = docs.select("doc_id", "text", _words(F.col("text")).alias("words"), lines.alias("lines"))
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - WINDOW + 1))
     hashes = F.coalesce(F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))), F.expr("cast(array() as array<bigint>)"))
-    sums = F.aggregate(_classes(F.col("words")), F.lit(0.0), lambda total, c: total + F.get(table, c))
+    sums = F.aggregate(_classes("words"), F.lit(0.0), lambda total, c: total + F.get(table, c))
     counted = split.select(
         "doc_id",
         long(F.size("words")).alias("n_words"),
         long(F.length(F.array_join("words", ""))).alias("word_chars"),
         long(F.length(F.regexp_replace(text, "[^#*$%&|<>]+", ""))).alias("n_symbols"),
         long(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        (sums / F.greatest(F.size("words"), F.lit(1))).alias("log_ratio"),
+        (sums / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("log_ratio"),
         hashes.alias("hashes"),
     )
     ordered, again = _repeated_words(F.col("hashes"), F.col("ordered"))
