@@ -26,9 +26,17 @@ from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 
 
-def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landing in ``path``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing in ``path``.
+
+    A batch takes in all files that have arrived, unless ``files_per_batch``
+    limits it: each batch reads the stored table or the price lines again, so
+    a batch per file would make the work grow with the square of the feed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:

@@ -31,7 +31,7 @@ def test_trade_versions_stream_keeps_latest_arrival(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for i, rows in enumerate(batches):
         land(spark, os.path.join(landing, f"{i}"), [rows], schemas.TRADES)
-    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES)
+    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES, files_per_batch=1)
     table = os.path.join(scratch, "versions")
     query = jobs.start_trade_version_stream(source, table, os.path.join(scratch, "chk"), available_now=True)
     query.awaitTermination()
@@ -51,10 +51,10 @@ def test_rating_stream_restart_rates_each_trade_once(spark, scratch):
     first = [[trade("c" * 24, "AAA", "1.90", T0)], [trade("d" * 24, "AAA", "1.50", T0, flag="false")]]
     for i, rows in enumerate(first):
         land(spark, os.path.join(landing, f"{i}"), [rows], schemas.TRADES)
-    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES)
+    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES, files_per_batch=1)
     jobs.start_rating_stream(source, bars, sink, chk, available_now=True).awaitTermination()
     land(spark, os.path.join(landing, "2"), [[trade("e" * 24, "ZZZ", "1.00", T0)]], schemas.TRADES)
-    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES)
+    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES, files_per_batch=1)
     jobs.start_rating_stream(source, bars, sink, chk, available_now=True).awaitTermination()
     got = sorted((r["_id"], r["analysis"]) for r in spark.read.parquet(sink).collect())
     assert got == [
@@ -78,7 +78,7 @@ def test_snapshot_stream_equals_batch_rebuild(spark, scratch):
     landing = os.path.join(scratch, "landing")
     for i, rows in enumerate(batches):
         land(spark, os.path.join(landing, f"{i}"), [rows], schemas.DAILY_BARS)
-    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.DAILY_BARS)
+    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.DAILY_BARS, files_per_batch=1)
     store = os.path.join(scratch, "store")
     jobs.start_snapshot_stream(source, store, os.path.join(scratch, "chk"), available_now=True).awaitTermination()
     got = sorted(tuple(r) for r in daily.read_prices(spark, store).collect())
@@ -86,3 +86,15 @@ def test_snapshot_stream_equals_batch_rebuild(spark, scratch):
     expected = sorted(tuple(r) for r in P.consolidated_snapshots(every).collect())
     assert got == expected
     assert ("2017-03-02", "1", "2", "0.5", "1.1") in {tuple(r)[:5] for r in got}
+
+
+def test_files_that_arrived_together_are_one_batch(spark, scratch):
+    landing, chk = os.path.join(scratch, "landing"), os.path.join(scratch, "chk")
+    # Made-up client trades.
+    for i in range(3):
+        land(spark, os.path.join(landing, f"{i}"), [[trade(f"{i}" * 24, "AAA", "1.00", T0)]], schemas.TRADES)
+    source = jobs.landing_stream(spark, os.path.join(landing, "*", "*"), schemas.TRADES)
+    table = os.path.join(scratch, "versions")
+    jobs.start_trade_version_stream(source, table, chk, available_now=True).awaitTermination()
+    assert trade_versions.current_trades(spark, table).count() == 3
+    assert [f for f in os.listdir(os.path.join(chk, "commits")) if f.isdigit()] == ["0"]
