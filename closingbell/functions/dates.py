@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FORMAT = "yyyy-MM-dd"
-
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -17,9 +15,10 @@ def parse_day(c: str | Column) -> Column:
 
     Unpadded (``2024-3-5``), impossible (``2024-02-30``), other layouts
     (``03/05/2024``), signed years and padded text (`` 2024-03-05``) all give NULL.
+    The cast reads this one form much faster than a format pattern does.
     """
     text = _c(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, DAY_FORMAT))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def year_key(day: str | Column) -> Column:

@@ -129,3 +129,11 @@ def test_dates_need_four_two_and_two_digits(spark):
     texts = ["2017-03-03", "+12024-01-01", "-2024-01-01", "2024-3-5", "2024-02-30", "2024-01-01\n", None]
     got = spark.createDataFrame([(x,) for x in texts], "d string").select(parse_day("d").isNotNull()).collect()
     assert [r[0] for r in got] == [True] + [False] * 6
+
+
+def test_dates_are_read_without_a_format_pattern(spark, capsys):
+    from closingbell.functions.dates import parse_day
+
+    spark.createDataFrame([("2017-03-03",)], "d string").select(parse_day("d")).explain()
+    plan = capsys.readouterr().out
+    assert "as date" in plan and "gettimestamp" not in plan
