@@ -141,18 +141,23 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
 
 
 def duplicate_trade_ids(trades: DataFrame) -> DataFrame:
-    """Ids with two or more rows: copies, distinct versions, arrival span."""
-    per_version = trades.groupBy(*TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_version.groupBy("_id")
+    """Ids with two or more rows: copies, distinct versions, arrival span.
+    Whole rows are compared only for those ids, as most ids have one row."""
+    repeated = per_key_table(
+        trades.groupBy("_id")
         .agg(
-            F.sum("n").cast("bigint").alias("copies"),
-            F.count(F.lit(1)).cast("bigint").alias("versions"),
+            F.count(F.lit(1)).alias("copies"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
         .where(F.col("copies") >= 2)
     )
+    ids = repeated.select(F.col("_id").alias("_repeated"))
+    rows = trades.select(*TRADE_COLUMNS).join(ids, F.col("_id").eqNullSafe(F.col("_repeated")), "left_semi")
+    versions = rows.distinct().groupBy(F.col("_id").alias("_repeated")).agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(versions, F.col("_id").eqNullSafe(F.col("_repeated"))).select(
+        "_id", "copies", "versions", "first_received_at", "last_received_at"
+    )
 
 
 def latest_trade_versions(trades: DataFrame) -> DataFrame:

@@ -90,6 +90,16 @@ def test_latest_versions(spark):
     assert (dup["copies"], dup["versions"]) == (3, 2)
 
 
+def test_whole_rows_are_compared_only_for_repeated_ids(spark, capsys):
+    # Made-up trades: an id with two versions, a repeated null id, a single id.
+    rows = [(i, "c1", "AAA", "buy", flag, "9", "10", "1", "2017-03-03", None, LOADED)
+            for i, flag in (("x", "true"), ("x", "false"), (None, "true"), (None, "true"), ("y", "true"))]
+    dup = T.duplicate_trade_ids(spark.createDataFrame(rows, schemas.TRADES))
+    assert {(r["_id"], r["copies"], r["versions"]) for r in dup.collect()} == {("x", 2, 2), (None, 2, 1)}
+    dup.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_later_trades_with_the_last_consumed_time_are_rated_once(spark, scratch):
     every = trades(spark)  # all of them arrive at one time
     for arrived in (every.where("_id <= 't05'"), every, every):
