@@ -27,14 +27,34 @@ from closingbell.session import per_key_table
 
 TRADE_COLUMNS = [*TRADE_TEXT_COLUMNS, "received_at"]
 HOLDING_OUTPUT = ["asofdate", "holding_ticker", "company_name", "volume", "client", "value_usd", "acc_type"]
+#: Trades of one client that are paired with its holdings in one task.
+SLICE_ROWS = 100_000
 
 
-def trades_with_clients(trades: DataFrame, holdings: DataFrame) -> DataFrame:
+def trades_with_clients(trades: DataFrame, holdings: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Each trade paired with every holdings row of its client (exact match);
     a trade without one appears once with NULL holding columns.  The
-    holding's ticker is named holding_ticker."""
+    holding's ticker is named holding_ticker.
+
+    The trades of a client with more than ``slice_rows`` of them are dealt
+    into slices, and its holdings are repeated once per slice, so that no
+    task pairs all trades of a busy client."""
+    slices = F.ceil(F.col("_trades") / slice_rows).cast("int")
+    busy = per_key_table(
+        trades.where(F.col("client_id").isNotNull())
+        .groupBy(F.col("client_id").alias("_busy"))
+        .agg(F.count(F.lit(1)).alias("_trades"))
+        .where(F.col("_trades") > slice_rows)
+        .select("_busy", slices.alias("_slices"))
+    )
+    count = F.coalesce(F.col("_slices"), F.lit(1))
     h = holdings.select(*[F.col(c).alias("holding_ticker" if c == "ticker" else c) for c in HOLDING_COLUMNS])
-    return trades.join(h, trades["client_id"] == h["client"], "left").select(*TRADE_COLUMNS, *HOLDING_OUTPUT)
+    h = h.join(F.broadcast(busy), h["client"] == busy["_busy"], "left")
+    h = per_key_table(h.select(*HOLDING_OUTPUT, F.explode(F.sequence(F.lit(0), count - 1)).alias("_holding_slice")))
+    t = trades.join(F.broadcast(busy), trades["client_id"] == busy["_busy"], "left")
+    t = t.select(*TRADE_COLUMNS, F.pmod(F.hash("_id", "received_at"), count).alias("_slice"))
+    same = (t["client_id"] == h["client"]) & (t["_slice"] == h["_holding_slice"])
+    return t.join(h, same, "left").select(*TRADE_COLUMNS, *HOLDING_OUTPUT)
 
 
 def trades_for_ticker(trades: DataFrame, holdings: DataFrame, ticker: str) -> DataFrame:

@@ -49,6 +49,26 @@ def holdings(spark):
     return spark.createDataFrame(rows, schemas.HOLDINGS)
 
 
+def test_trades_of_a_busy_client_are_paired_by_several_tasks(spark):
+    # Made-up trades: forty of one client, and one each of a client without holdings and of none.
+    ids = [(f"b{i:02d}", "c2") for i in range(40)] + [("x", "c9"), ("y", None)]
+    rows = [(i, c, "AAA", "buy", "true", "95", "1", "1", "2017-03-03", None, LOADED) for i, c in ids]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        paired = T.trades_with_clients(spark.createDataFrame(rows, schemas.TRADES), holdings(spark), slice_rows=4)
+        got = paired.select("_id", "client_id", "holding_ticker", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert Counter((r["_id"], r["holding_ticker"]) for r in got) == Counter(
+        [(i, t) for i, c in ids if c == "c2" for t in ("AAA", "BBB")] + [("x", None), ("y", None)]
+    )
+    assert len({r["task"] for r in got if r["client_id"] == "c2"}) > 1
+
+
 def test_labels(spark):
     got = {r["_id"]: r["analysis"] for r in T.rate_trades(trades(spark), fixture_bars(spark)).collect()}
     assert got == {c[0]: c[8] for c in CASES}
