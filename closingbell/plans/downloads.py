@@ -38,7 +38,8 @@ def downloaded_inputs(files: DataFrame) -> daily.DailyInputs:
     prices, the ones that the job refreshes."""
     newest = per_key_table(FL.newest_versions(files))
     bars = per_key_table(FL.parse_price_files(newest).drop("file_id"))
-    listed = FL.parse_files(newest, "list", ["name"], schemas.TICKER_LIST.fieldNames()).select(*schemas.TICKER_LIST.fieldNames())
+    listed = FL.parse_files(newest, "list", ["name"], schemas.TICKER_LIST.fieldNames())
+    listed = per_key_table(listed.select(*schemas.TICKER_LIST.fieldNames()))
     refreshed = per_key_table(I.tickers_with_prices(listed, bars))
     dirs = refreshed.withColumnRenamed("ticker", "dir_ticker")
     trades = json_rows(newest, "trades", schemas.TRADES_EXPORT).join(refreshed, "ticker", "left_semi")
@@ -59,8 +60,8 @@ def run_from_downloads(files: DataFrame, store: str, as_of: str | None = None) -
     and clear nothing, but for options files with only a header."""
     inputs = downloaded_inputs(files)
     report = daily.daily_run(files.sparkSession, inputs, store, update_inventory=True, update_options=True, update_trades=True, as_of=as_of)
-    bare = FL.classify_files(files.where(F.col("kind").isin(*FL.HEADER_FIELDS))).where("status <> 'data'")
-    sinks.replace_all(bare.select(*schemas.BARE_FILES.fieldNames()), f"{store}/bare_files")
+    status = per_key_table(FL.classify_files(files.where(F.col("kind").isin(*FL.HEADER_FIELDS))))
+    sinks.replace_all(status.where("status <> 'data'").select(*schemas.BARE_FILES.fieldNames()), f"{store}/bare_files")
     return report
 
 

@@ -29,7 +29,11 @@ OPTION_FIELDS = ["IDENTIFIER", "TICKER", "EXPIRATION", "STRIKE", "TYPE"]
 def file_lines(body: str | Column = "body") -> Column:
     """The file's lines: split at \\n, a trailing \\r dropped from each."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.transform(F.split(b, "\n", -1), lambda line: F.regexp_replace(line, "\r$", ""))
+
+    def without_return(line: Column) -> Column:  # most lines have none, which is quicker to see than to replace
+        return F.when(line.contains("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
+
+    return F.transform(F.split(b, "\n", -1), without_return)
 
 
 def file_records(body: str = "body") -> Column:
@@ -58,6 +62,8 @@ def header_position(lines: Column, required: Sequence[str]) -> Column:
     def is_header(line: Column) -> Column:
         fields = F.split(line, ",", -1)
         cond = F.lit(True)
+        for name in required:  # only lines that hold the name at all are split
+            cond = cond & line.contains(name)
         for name in required:
             cond = cond & F.array_contains(fields, name)
         return cond
@@ -144,16 +150,19 @@ def parse_files(files: DataFrame, kind: str, required: Sequence[str], fields: Se
         "file_id", "fetched_at", ticker_of_path("path").alias("dir_ticker"), (file_lines() if lines is None else lines).alias("_lines")
     )
     lines = F.col("_lines")
-    with_pos = with_lines.withColumn("_pos", header_position(lines, required)).where(F.col("_pos") > 0)
+    with_pos = with_lines.withColumn("_pos", header_position(lines, required))
     pos = F.col("_pos")
     staged = with_pos.select(
         "file_id",
         "fetched_at",
         "dir_ticker",
-        F.split(F.element_at(lines, pos), ",", -1).alias("_header"),
-        lines_after(lines, pos).alias("_data"),
+        F.when(pos > 0, F.split(F.element_at(lines, pos), ",", -1)).alias("_header"),
+        F.when(pos > 0, lines_after(lines, pos)).alias("_data"),
     )
-    exploded = staged.select("file_id", "fetched_at", "dir_ticker", "_header", F.explode("_data").alias("_line"))
+    # Files without data give one null line, dropped afterwards: Spark would run a
+    # filter on the header or the data before these columns, and so split each file again.
+    exploded = staged.select("file_id", "fetched_at", "dir_ticker", "_header", F.explode_outer("_data").alias("_line"))
+    exploded = exploded.where(F.col("_line").isNotNull())
     with_values = exploded.withColumn("_values", csv_fields(F.col("_line")))
 
     def field(name: str) -> Column:

@@ -137,3 +137,12 @@ def test_dates_are_read_without_a_format_pattern(spark, capsys):
     spark.createDataFrame([("2017-03-03",)], "d string").select(parse_day("d")).explain()
     plan = capsys.readouterr().out
     assert "as date" in plan and "gettimestamp" not in plan
+
+
+def test_each_file_is_split_once(spark, scratch):
+    files(spark).write.parquet(f"{scratch}/files")
+    parsed = FL.parse_price_files(spark.read.parquet(f"{scratch}/files"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(body") == 1
+    assert sorted((r.ticker, r.DATE) for r in parsed.collect()) == [
+        ("AAA", "2017-03-02"), ("AAA", "2017-03-03"), ("BRK B", "2017-03-03")]
