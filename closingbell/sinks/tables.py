@@ -15,7 +15,8 @@ are written again with the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,8 @@ def check_unique(batch: DataFrame, key: str = "_id") -> None:
 
 def append(batch: DataFrame, path: str, key_col: str | None = None, key_expr: str | None = None, fmt: str = "parquet") -> None:
     """Append rows, leaving existing rows alone; writing twice doubles them."""
-    _writer(batch, key_col, key_expr).mode("append").format(fmt).save(path)
+    with _without_sort(batch.sparkSession):
+        _writer(batch, key_col, key_expr).mode("append").format(fmt).save(path)
 
 
 def append_new(batch: DataFrame, path: str, source: str) -> int:
@@ -97,6 +99,24 @@ def append_new(batch: DataFrame, path: str, source: str) -> int:
     return added
 
 
+@contextmanager
+def _without_sort(spark: SparkSession) -> Iterator[None]:
+    """Writes within this block keep a file open for each partition of a keyed
+    table.  Otherwise each task sorts its rows by partition first, and holds
+    them all in memory for that; stored rows that repeat take up so little
+    room in files that one task can read very many of them."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, PARTS)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def replace_all(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Fully replace a table; repeating the write leaves the same table."""
     batch.write.mode("overwrite").format(fmt).save(path)
@@ -137,7 +157,8 @@ def replace_keys(
     """
     spark = batch.sparkSession
     staged_path = run_dir(spark, "staging")
-    _writer(batch, key_col, key_expr).mode("errorifexists").format(fmt).save(staged_path)
+    with _without_sort(spark):
+        _writer(batch, key_col, key_expr).mode("errorifexists").format(fmt).save(staged_path)
     try:
         columns = [f for f in batch.schema if f.name != key_col]
         layout = StructType([*columns, StructField(key_col, StringType()), StructField(PART, IntegerType())])
@@ -159,13 +180,14 @@ def replace_keys(
             before, after = ({r[0] for r in x.where(unwritten).select(PART).distinct().collect()} for x in (stored, kept))
             bare = before - after
             staged = staged.unionByName(kept)
-        (
-            staged.write.partitionBy(PART)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .format(fmt)
-            .save(path)
-        )
+        with _without_sort(spark):
+            (
+                staged.write.partitionBy(PART)
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .format(fmt)
+                .save(path)
+            )
         # A partition left without rows is not in the batch: it is overwritten by itself.
         for part in bare:
             nothing = spark.createDataFrame([], StructType(layout.fields[:-1]))

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import bars_frame, fixture_bars
@@ -101,3 +102,20 @@ def test_clearing_the_last_key_leaves_an_empty_table(spark, scratch):
     assert [r.v for r in sinks.read_stored(spark, path, batch.schema, key_col="key").collect()] == [1]
     assert sinks.replace_keys(batch.limit(0), path, "key", ["a"], key_expr="k", unique=None) == ["a"]
     assert sinks.read_stored(spark, path, batch.schema, key_col="key").count() == 0
+
+
+def test_keyed_writes_do_not_sort_their_rows(spark, scratch, monkeypatch):
+    name, save, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.save, []
+
+    def noted(self, path):
+        seen.append(spark.conf.get(name, None))
+        save(self, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    before = spark.conf.get(name, None)
+    batch = spark.range(5).selectExpr("concat('T', id) k", "id v")
+    sinks.append(batch, f"{scratch}/keyed", key_col="key", key_expr="k")
+    sinks.replace_keys(batch, f"{scratch}/keyed", "key", batch.select("k"), key_expr="k", unique="v")
+    assert seen == [str(sinks.PARTS)] * 3  # appended, staged and swapped in
+    assert spark.conf.get(name, None) == before
+    assert sinks.read_stored(spark, f"{scratch}/keyed", batch.schema, key_col="key").count() == 5
