Merge and write arriving bars once in the snapshot stream

Symptom: bar_stream_snapshots read each batch of arriving lines five times, merged the stored bars a second time right after storing them, and copied them from a staging folder into the table.
Evidence: Over 1.0 million lines it read 29.6 million rows, shuffled 407 MB and used 106 CPU seconds; the slowest stages were the staged write, its copy into the table and the second merge.
Fix: The tickers of a batch are stored once and shared by all steps, bars that are merged already are not merged again for the snapshots, and a keyed batch that clears no key and needs no uniqueness check is written straight to its table. Bar upserts use the same write.
Effect: at 1 GB of input CPU 1722 -> 1179 s, shuffle 4.38 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.81 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 336 MB; at 6 GB of input CPU 5893 -> 4355 s, shuffle 27.05 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 35.39 -> 27.86 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 707 MB; with hot keys, at 1 GB of input CPU 1572 -> 1193 s, shuffle 4.38 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 4.81 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 336 MB.

@@ -206,11 +206,13 @@ def price_snapshots(dated: DataFrame, latest: int = 10, scope: Scope = ()) -> Da
     return snapshot_rows(periods.unionByName(recent), scope)
 
 
-def consolidated_snapshots(bars: DataFrame, latest: int = 10, scope: Scope = ()) -> DataFrame:
+def consolidated_snapshots(bars: DataFrame, latest: int = 10, scope: Scope = (), merged: bool = False) -> DataFrame:
     """Snapshots of the current bars: per (ticker, DATE) the latest load only,
-    nulls in the bar values as "0", unreadable dates dropped."""
+    nulls in the bar values as "0", unreadable dates dropped.  ``merged`` says
+    that ``bars`` hold one line per ticker and day already."""
+    named = bars.where(F.col("ticker").isNotNull())
     # Written once: the anchors are a job of their own, and the snapshots read the same bars.
-    current = per_key_table(latest_fetch_per_day(bars.where(F.col("ticker").isNotNull()), scope))
+    current = per_key_table(named if merged else latest_fetch_per_day(named, scope))
     return price_snapshots(dated_lines(current, scope), latest, scope)
 
 

@@ -3,7 +3,7 @@
 Upserting merges new lines with the stored lines of the tickers they touch
 (latest load wins, as in :func:`closingbell.operators.prices.latest_fetch_per_day`)
 and replaces only those tickers' partitions.  The merge is written in full
-to a staging folder before the table is touched (see
+before the table's files are swapped (see
 :func:`closingbell.sinks.tables.replace_keys`), because the write replaces
 the very files it read.  Applying loads in several batches gives the same table as
 merging them all at once, and merging a batch twice changes nothing.
@@ -19,7 +19,7 @@ from closingbell.functions.dates import parse_day
 from closingbell.operators import prices as P
 from closingbell.plans import daily
 from closingbell.plans.sql_common import CURRENT_BARS
-from closingbell.session import run_dir
+from closingbell.session import per_key_table, run_dir
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 from closingbell.sources import tables
@@ -32,14 +32,18 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_stored(spark, path, schemas.DAILY_BARS, key_col=KEY)
 
 
-def upsert_bars(new_lines: DataFrame, path: str) -> None:
-    """Merge ``new_lines`` (ticker, DATE..VOLUME, fetched_at) into the table."""
+def upsert_bars(new_lines: DataFrame, path: str, touched: DataFrame | None = None) -> None:
+    """Merge ``new_lines`` (ticker, DATE..VOLUME, fetched_at) into the table.
+    ``touched`` are the tickers that have a new line with a readable DATE, for
+    callers that have stored them already."""
     spark = new_lines.sparkSession
     fresh = new_lines.select(*BAR_FIELDS).where(parse_day("DATE").isNotNull())
-    touched = fresh.select("ticker").distinct()
+    if touched is None:
+        touched = per_key_table(fresh.select("ticker").distinct())
     stored = read_current(spark, path).join(touched, "ticker", "left_semi")
     merged = P.latest_fetch_per_day(stored.unionByName(fresh))
-    sinks.replace_keys(merged, path, KEY, touched, key_expr="ticker", unique=None)
+    # Each touched ticker has at least the line that touched it.
+    sinks.replace_keys(merged, path, KEY, touched, key_expr="ticker", unique=None, exact=True)
 
 
 def bars_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:

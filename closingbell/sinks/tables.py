@@ -122,13 +122,43 @@ def replace_all(batch: DataFrame, path: str, fmt: str = "parquet") -> None:
     batch.write.mode("overwrite").format(fmt).save(path)
 
 
-def _writer(batch: DataFrame, key_col: str | None, key_expr: str | None):
-    if key_col is None:
-        return batch.write
+def _keyed(batch: DataFrame, key_col: str, key_expr: str | None) -> DataFrame:
     keyed = batch.withColumn(key_col, F.col(key_expr or key_col)).withColumn(PART, _part(key_col))
     # Rebalance clusters each partition's rows into few files, and lets AQE
     # split one that holds a large share of the batch over several tasks.
-    return keyed.hint("rebalance", PART).write.partitionBy(PART)
+    return keyed.hint("rebalance", PART)
+
+
+def _writer(batch: DataFrame, key_col: str | None, key_expr: str | None):
+    if key_col is None:
+        return batch.write
+    return _keyed(batch, key_col, key_expr).write.partitionBy(PART)
+
+
+def _swap_in(rows: DataFrame, path: str, fmt: str) -> None:
+    """Replace the table's partitions that ``rows`` has rows for."""
+    with _without_sort(rows.sparkSession):
+        (
+            rows.write.partitionBy(PART)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .format(fmt)
+            .save(path)
+        )
+
+
+def _replace_exact(
+    batch: DataFrame, path: str, key_col: str, refreshed: DataFrame, key_expr: str | None, fmt: str
+) -> None:
+    """Write the batch and the kept rows of its partitions straight to the table."""
+    spark = batch.sparkSession
+    rows = _keyed(batch, key_col, key_expr)
+    if table_exists(spark, path):
+        keys = per_key_table(refreshed.toDF("_key").distinct())
+        parts = [r[0] for r in keys.select(_part("_key")).distinct().collect()]  # PARTS rows at most
+        stored = read_stored(spark, path, rows.schema, fmt=fmt).where(F.col(PART).isin(parts))
+        rows = rows.unionByName(stored.join(keys, F.col(key_col).eqNullSafe(F.col("_key")), "left_anti"))
+    _swap_in(rows, path, fmt)
 
 
 def replace_keys(
@@ -139,6 +169,7 @@ def replace_keys(
     key_expr: str | None = None,
     unique: str | None = "_id",
     fmt: str = "parquet",
+    exact: bool = False,
 ) -> list[str]:
     """Replace the stored rows of every refreshed key with the batch.
 
@@ -154,7 +185,15 @@ def replace_keys(
     concerned, without a shuffle.  Because the batch is fully written before
     the table is touched, a batch may be built from the very table it
     replaces, and a failure while building it leaves the table as it was.
+
+    ``exact`` says that the batch has rows of every refreshed key and of no
+    other, so none is cleared.  Such a batch, if its uniqueness needs no check
+    either, is not staged: nothing has to be known of it before it is written,
+    and the overwrite itself swaps files in only after all rows are written.
     """
+    if exact and unique is None:
+        _replace_exact(batch, path, key_col, refreshed, key_expr, fmt)
+        return []
     spark = batch.sparkSession
     staged_path = run_dir(spark, "staging")
     with _without_sort(spark):
@@ -180,14 +219,7 @@ def replace_keys(
             before, after = ({r[0] for r in x.where(unwritten).select(PART).distinct().collect()} for x in (stored, kept))
             bare = before - after
             staged = staged.unionByName(kept)
-        with _without_sort(spark):
-            (
-                staged.write.partitionBy(PART)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .format(fmt)
-                .save(path)
-            )
+        _swap_in(staged, path, fmt)
         # A partition left without rows is not in the batch: it is overwritten by itself.
         for part in bare:
             nothing = spark.createDataFrame([], StructType(layout.fields[:-1]))

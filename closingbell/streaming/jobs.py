@@ -18,10 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from closingbell import schemas
+from closingbell.functions.dates import parse_day
 from closingbell.operators import options as O
 from closingbell.operators import prices as P
 from closingbell.operators import trades as T
 from closingbell.plans import current_bars, daily, trade_versions
+from closingbell.session import per_key_table
 from closingbell.sinks import tables as sinks
 from closingbell.sources import files as FL
 
@@ -76,10 +78,13 @@ def update_snapshots(batch: DataFrame, store: str, latest: int = 10) -> None:
     spark = batch.sparkSession
     current = f"{store.rstrip('/')}/current_bars"
     lines = batch.select(*schemas.DAILY_BARS.fieldNames())
-    current_bars.upsert_bars(lines, current)
-    touched = lines.select("ticker").distinct()
+    # Stored, as each step that uses the tickers would read the arriving lines again.
+    dated = F.bool_or(parse_day("DATE").isNotNull()).alias("dated")
+    tickers = per_key_table(lines.groupBy("ticker").agg(dated))
+    current_bars.upsert_bars(lines, current, tickers.where("dated").select("ticker"))
+    touched = tickers.select("ticker")
     bars = current_bars.read_current(spark, current).join(touched, "ticker", "left_semi")
-    snapshots = P.consolidated_snapshots(bars, latest)
+    snapshots = P.consolidated_snapshots(bars, latest, merged=True)
     sinks.replace_keys(snapshots, daily.price_path(store), daily.PRICE_KEY, touched, key_expr="ticker")
 
 

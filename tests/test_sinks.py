@@ -119,3 +119,41 @@ def test_keyed_writes_do_not_sort_their_rows(spark, scratch, monkeypatch):
     assert seen == [str(sinks.PARTS)] * 3  # appended, staged and swapped in
     assert spark.conf.get(name, None) == before
     assert sinks.read_stored(spark, f"{scratch}/keyed", batch.schema, key_col="key").count() == 5
+
+
+def test_batches_that_clear_no_key_are_written_once(spark, scratch, monkeypatch):
+    save, seen, path = DataFrameWriter.save, [], f"{scratch}/keyed"
+
+    def noted(self, to):
+        seen.append(to)
+        save(self, to)
+
+    def put(rows):
+        batch = spark.createDataFrame(rows, "k string, v int")
+        sinks.replace_keys(batch, path, "key", batch.select("k"), key_expr="k", unique=None, exact=True)
+        return sorted(sinks.read_stored(spark, path, batch.schema, key_col="key").collect(), key=str)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    # Enough keys that some share a partition; one is null and one has a row twice.
+    every = [(f"T{i}", i) for i in range(200)] + [(None, -1), ("T7", 7)]
+    assert put(every) == sorted(spark.createDataFrame(every, "k string, v int").collect(), key=str)
+    some = [(None, -2), ("T7", 70), ("T7", 70), ("new", 1)]
+    want = [r for r in every if r[0] not in (None, "T7")] + some
+    assert [tuple(r) for r in put(some)] == [tuple(r) for r in sorted(spark.createDataFrame(want, "k string, v int").collect(), key=str)]
+    assert len(put([])) == len(want)  # an empty batch clears nothing
+    assert seen == [path] * 3
+
+
+def test_a_batch_read_from_its_own_table_that_fails_leaves_it_alone(spark, scratch):
+    path = f"{scratch}/keyed"
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    replace = lambda rows: sinks.replace_keys(rows, path, "key", batch.select("k"), key_expr="k", unique=None, exact=True)
+    values = lambda: sorted(r.v for r in sinks.read_stored(spark, path, batch.schema, key_col="key").collect())
+    replace(batch)
+    stored = sinks.read_stored(spark, path, batch.schema, key_col="key")
+    replace(stored.withColumn("v", F.col("v") + 10))
+    assert values() == [11, 12]
+    stored = sinks.read_stored(spark, path, batch.schema, key_col="key")
+    with pytest.raises(Exception, match="stopped"):
+        replace(stored.withColumn("v", F.when(F.col("k") == "b", F.raise_error(F.lit("stopped")).cast("int")).otherwise(0)))
+    assert values() == [11, 12]

@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from closingbell import schemas
 from closingbell.operators import prices as P
 from closingbell.operators import trades as T
@@ -98,3 +100,20 @@ def test_files_that_arrived_together_are_one_batch(spark, scratch):
     jobs.start_trade_version_stream(source, table, chk, available_now=True).awaitTermination()
     assert trade_versions.current_trades(spark, table).count() == 3
     assert [f for f in os.listdir(os.path.join(chk, "commits")) if f.isdigit()] == ["0"]
+
+
+def test_arriving_lines_are_merged_once(spark, scratch, monkeypatch):
+    merge, seen = P.latest_fetch_per_day, []
+    monkeypatch.setattr(P, "latest_fetch_per_day", lambda *a: seen.append(a) or merge(*a))
+    # Made-up bar lines: a repeat, a correction, a null value and a ticker without a readable date.
+    rows = [("AAA", "2017-03-01", "1", "2", "1", "1.0", None, T0)] * 2 + [
+        ("AAA", "2017-03-01", "1", "2", "1", "1.5", None, T0 + dt.timedelta(days=1)),
+        ("BBB", "2017-03-02", "1", "2", "1", "3.0", "5", T0),
+        ("CCC", "2017-02-30", "1", "2", "1", "3.0", "5", T0),
+    ]
+    lines = spark.createDataFrame(rows, schemas.DAILY_BARS)
+    later = lines.where("ticker = 'AAA'").withColumn("DATE", F.lit("never"))  # touches AAA, changes nothing
+    for batch in (lines, lines, later):
+        jobs.update_snapshots(batch, scratch)
+    assert len(seen) == 3
+    assert sorted(daily.read_prices(spark, scratch).collect()) == sorted(P.consolidated_snapshots(lines).collect())
