Write the ratings of replaced tickers straight to their table

Symptom: trade_rating_replace_ticker wrote every rating to a staging folder, read the tickers back from there, and then read and wrote all ratings again to move them into the table.
Evidence: Over 3.0 million trades it read 55.4 million rows and used 106 CPU seconds; the slowest stage was the copy of 13.2 million ratings out of the staging folder.
Fix: Each trade has at least one rating, so replacing the ratings of its ticker clears no ticker and nothing has to be looked up in the batch first. The batch is written once, and Spark swaps its files in when all rows are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1472 -> 1258 s, shuffle 3.14 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.34 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 8815 -> 6410 s, shuffle 32.54 -> 32.53 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 14.62 GB, longest task 74 -> 43 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1262 -> 1028 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.28 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -90,7 +90,8 @@ def store_ratings(trades: DataFrame, holdings: DataFrame, bars: DataFrame, path:
     so a batch without trades clears nothing."""
     rated = T.rate_trades_with_holdings(trades, holdings, bars, keep=["ticker"])
     tickers = trades.select("ticker").distinct()
-    sinks.replace_keys(rated, path, daily.PRICE_KEY, tickers, key_expr="ticker", unique=None)
+    # Each trade has at least one rating, so no ticker of the batch is cleared.
+    sinks.replace_keys(rated, path, daily.PRICE_KEY, tickers, key_expr="ticker", unique=None, exact=True)
 
 
 def trade_rating_replace_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import LOADED, fixture_bars
@@ -10,6 +11,7 @@ from closingbell.functions.rating import FILLED_LABELS, OPEN_LABELS
 from closingbell.operators import trades as T
 from closingbell.plans import trade_store
 from closingbell.plans import trade_versions as V
+from closingbell.sinks import tables as sinks
 
 T1, T2, T3 = FILLED_LABELS
 N1, N2, N3 = OPEN_LABELS
@@ -187,3 +189,20 @@ def test_stored_trades_resolve_versions_in_any_order(spark, scratch):
     now = V.generation(spark, scratch)
     V.current_trades(spark, scratch).limit(1).withColumn("generation", F.lit(now + 1)).write.partitionBy("generation").mode("append").parquet(f"{scratch}/versions")
     assert current() == want[-1]
+
+
+def test_stored_ratings_of_other_tickers_stay_and_each_batch_is_written_once(spark, scratch, monkeypatch):
+    save, seen, path = DataFrameWriter.save, [], f"{scratch}/ratings"
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, to: seen.append(to) or save(self, to))
+    # Made-up trades: besides the usual ones, a null ticker and an id that comes twice.
+    odd = [(i, "c2", t, "buy", "true", "95", "1", "1", "2017-03-03", None, LOADED) for i, t in (("z", None), ("x", "AAA"), ("x", "AAA"))]
+    every = trades(spark).unionByName(spark.createDataFrame(odd, schemas.TRADES))
+    rated = lambda rows: Counter(T.rate_trades_with_holdings(rows, holdings(spark), fixture_bars(spark)).collect())
+    stored = lambda: Counter(sinks.read_stored(spark, path, schemas.TRADE_RATINGS, key_col="ticker_key").collect())
+    early = every.where("_id > 't03'")
+    trade_store.store_ratings(early, holdings(spark), fixture_bars(spark), path)
+    assert stored() == rated(early)
+    for rows in (every.where("ticker = 'AAA'"), every.where("ticker = 'AAA'"), every.limit(0)):
+        trade_store.store_ratings(rows, holdings(spark), fixture_bars(spark), path)
+        assert stored() == rated(every)
+    assert seen == [path] * 4
